@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextcart.workspace import checkpoint_root
+
 
 def dense_index(df: DataFrame, order_by: list[str], idx: str = "idx", buckets: int | None = None) -> DataFrame:
     """Add ``idx``: the 0-based position of each row in ascending ``order_by``.
@@ -24,6 +26,7 @@ def dense_index(df: DataFrame, order_by: list[str], idx: str = "idx", buckets: i
     so range membership and positions stay fixed even if tasks are retried.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_buckets, *order_by)
@@ -82,8 +85,9 @@ def one_hot_features(encoded: DataFrame, n_users: int, n_products: int) -> DataF
 def sparse_vectors(encoded: DataFrame, n_users: int, n_products: int, out: str = "features") -> DataFrame:
     """Add an MLlib sparse vector column (values 1.0) for use with ``pyspark.ml``.
 
-    Built with ``OneHotEncoder(dropLast=False)`` per block and
-    ``VectorAssembler``, both JVM-side; a NULL index encodes as zeros.
+    Built with ``OneHotEncoder`` per block and ``VectorAssembler``, both
+    JVM-side.  A NULL index is mapped to the block width, the one category
+    ``dropLast=True`` drops, so it encodes as an all-zero block.
     """
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 
@@ -91,8 +95,8 @@ def sparse_vectors(encoded: DataFrame, n_users: int, n_products: int, out: str =
         "_p", F.coalesce(F.col("product_idx"), F.lit(n_products)).cast("double")
     )
     enc = OneHotEncoder(inputCols=["_u", "_p"], outputCols=["_uv", "_pv"], dropLast=True, handleInvalid="error")
-    # Fitting sizes each block from the largest index seen; pin the sizes by
-    # fitting on a two-row frame holding the block widths.
+    # Fitting sizes each block from the largest value seen; fitting on one
+    # row holding the block widths pins both sizes.
     spark = encoded.sparkSession
     sizes = spark.createDataFrame([(float(n_users), float(n_products))], ["_u", "_p"])
     model = enc.fit(sizes)
