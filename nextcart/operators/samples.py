@@ -72,6 +72,11 @@ def target_pairs(orders: DataFrame, train_lines: DataFrame) -> DataFrame:
     return lines.join(targets, "order_id").select("user_id", "product_id").distinct()
 
 
+def awaiting_users(orders: DataFrame) -> DataFrame:
+    """Distinct users with an order tagged ``test``: a next basket awaits them."""
+    return order_keys(orders).where(F.col("eval_set") == "test").select("user_id").distinct()
+
+
 def labelled_samples(history: DataFrame, target: DataFrame) -> DataFrame:
     """``(user_id, product_id, y)``: target products are 1, other history products 0.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nextcart.operators import encoding as E
 from nextcart.operators import split as SP
 from nextcart.plans.labelling import samples_frame
-from nextcart.workspace import run_folder
+from nextcart.workspace import ensure_table, run_folder
 
 
 @dataclass(frozen=True)
@@ -25,30 +25,12 @@ class Dataset:
     """Paths of the tables written by :func:`prepare_dataset`."""
 
     root: str
-
-    @property
-    def samples(self) -> str:
-        return f"{self.root}/samples"
-
-    @property
-    def user_vocabulary(self) -> str:
-        return f"{self.root}/user_vocabulary"
-
-    @property
-    def product_vocabulary(self) -> str:
-        return f"{self.root}/product_vocabulary"
-
-    @property
-    def split(self) -> str:
-        return f"{self.root}/user_split"
-
-    @property
-    def split_settings(self) -> str:
-        return f"{self.root}/split_settings"
-
-    @property
-    def encoded(self) -> str:
-        return f"{self.root}/encoded"
+    samples: str
+    user_vocabulary: str
+    product_vocabulary: str
+    split: str
+    split_settings: str
+    encoded: str
 
 
 def prepare_dataset(
@@ -58,31 +40,45 @@ def prepare_dataset(
     test_size: float = 0.2,
     seed: int = 42,
 ) -> Dataset:
-    """Label, number, split and encode the samples; write every table under ``out``."""
-    ds = Dataset(out or run_folder(spark, "dataset"))
-    samples_frame(spark, data_dir).write.parquet(ds.samples)
-    samples = spark.read.parquet(ds.samples)
-    E.vocabulary(samples, "user_id").write.parquet(ds.user_vocabulary)
-    E.vocabulary(samples, "product_id").write.parquet(ds.product_vocabulary)
-    SP.user_split(samples, test_size, seed).write.parquet(ds.split)
-    split = spark.read.parquet(ds.split)
-    counts = split.agg(F.count("*").alias("users"), F.count_if(F.col("split") == SP.HELD_OUT).alias("held_out_users"))
-    counts.select(
-        F.lit(seed).cast("int").alias("seed"),
-        F.lit(test_size).cast("double").alias("test_size"),
-        "users",
-        "held_out_users",
-    ).write.parquet(ds.split_settings)
-    encoded = E.encode(samples, spark.read.parquet(ds.user_vocabulary), spark.read.parquet(ds.product_vocabulary))
-    encoded.join(split, "user_id").select(
-        "user_id",
-        "product_id",
-        "user_idx",
-        "product_idx",
-        F.col("y").cast("float").alias("label"),
-        "split",
-    ).write.partitionBy("split").parquet(ds.encoded)
-    return ds
+    """Label, number, split and encode the samples; write every table under ``out``.
+
+    Tables already committed under ``out`` by an earlier run are reused, so a
+    stopped preparation resumes where it stopped.
+    """
+    root = (out or run_folder(spark, "dataset")).rstrip("/")
+    samples_path = ensure_table(spark, f"{root}/samples", lambda: samples_frame(spark, data_dir))
+    samples = spark.read.parquet(samples_path)
+    uv_path = ensure_table(spark, f"{root}/user_vocabulary", lambda: E.vocabulary(samples, "user_id"))
+    pv_path = ensure_table(spark, f"{root}/product_vocabulary", lambda: E.vocabulary(samples, "product_id"))
+    split_path = ensure_table(spark, f"{root}/user_split", lambda: SP.user_split(samples, test_size, seed))
+    split = spark.read.parquet(split_path)
+
+    def settings() -> DataFrame:
+        counts = split.agg(
+            F.count("*").alias("users"), F.count_if(F.col("split") == SP.HELD_OUT).alias("held_out_users")
+        )
+        return counts.select(
+            F.lit(seed).cast("int").alias("seed"),
+            F.lit(test_size).cast("double").alias("test_size"),
+            "users",
+            "held_out_users",
+        )
+
+    settings_path = ensure_table(spark, f"{root}/split_settings", settings)
+
+    def encoded() -> DataFrame:
+        enc = E.encode(samples, spark.read.parquet(uv_path), spark.read.parquet(pv_path))
+        return enc.join(split, "user_id").select(
+            "user_id",
+            "product_id",
+            "user_idx",
+            "product_idx",
+            F.col("y").cast("float").alias("label"),
+            "split",
+        )
+
+    encoded_path = ensure_table(spark, f"{root}/encoded", encoded, ["split"])
+    return Dataset(root, samples_path, uv_path, pv_path, split_path, settings_path, encoded_path)
 
 
 def encoded_side(spark: SparkSession, ds: Dataset, side: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,3 +57,75 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, table_path: str) -> bool:
     """True if a table folder was fully written (its commit marker exists)."""
     return path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the listed inputs' sizes and modification times.
+
+    Restartable jobs key their folders by it, so a rerun over unchanged
+    inputs resumes, while changed inputs start a fresh run.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:absent")
+            continue
+        status = fs.getFileStatus(hpath)
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def restartable_folder(spark: SparkSession, job: str, key: str, base: str | None = None) -> str:
+    """The folder of a restartable job, fixed by ``job`` and ``key``.
+
+    Unlike :func:`run_folder`, a rerun with the same key gets the same
+    folder, so it can pick up the committed steps of an earlier, stopped run.
+    """
+    root = (base or checkpoint_root(spark)).rstrip("/")
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{root}/nextcart/{job}/{digest}"
+
+
+def committed_attempt(spark: SparkSession, table_path: str) -> str | None:
+    """The first fully written attempt folder under ``table_path``, if any.
+
+    Restartable jobs write each table into a fresh ``attempt-<id>`` folder
+    below its path, so an attempt cut short by a stop is never overwritten
+    or removed; it simply has no commit marker and is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith("attempt-")
+    )
+    for name in names:
+        candidate = f"{table_path.rstrip('/')}/{name}"
+        if committed(spark, candidate):
+            return candidate
+    return None
+
+
+def write_attempt(df, table_path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt of ``table_path`` and return the attempt folder."""
+    path = f"{table_path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def ensure_table(spark: SparkSession, table_path: str, build, partition_by: list[str] | None = None) -> str:
+    """Path of a committed attempt of ``table_path``, writing ``build()`` if none exists."""
+    found = committed_attempt(spark, table_path)
+    if found is not None:
+        return found
+    return write_attempt(build(), table_path, partition_by)
