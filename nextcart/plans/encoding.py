@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.operators import encoding as E
+from nextcart.operators import samples as S
 from nextcart.operators import split as SP
 from nextcart.plans.labelling import samples_frame
 from nextcart.workspace import ensure_table, run_folder
@@ -147,3 +148,55 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.one_hot_features(encoded, n_users, n_products).select(
         "user_id", "product_id", "features_size", "features_indices", F.col("y").cast("float").alias("label")
     )
+
+
+_SAMPLES = "WITH " + S.PAIRS_SQL + ","
+_VOCABULARIES = """
+uv AS (SELECT id, (row_number() OVER (ORDER BY id) - 1)::INTEGER AS idx FROM (SELECT DISTINCT user_id AS id FROM s)),
+pv AS (SELECT id, (row_number() OVER (ORDER BY id) - 1)::INTEGER AS idx FROM (SELECT DISTINCT product_id AS id FROM s))
+"""
+_SPLIT = SP.USER_SPLIT_TEMPLATE_SQL.format(samples="s", seed=42, test_size=0.2)
+_ENCODED = (
+    _SAMPLES
+    + _VOCABULARIES
+    + ","
+    + _SPLIT
+    + """,
+enc AS (SELECT s.user_id, s.product_id, uv.idx AS user_idx, pv.idx AS product_idx, CAST(s.y AS FLOAT) AS label, sp.split
+        FROM s JOIN uv ON uv.id = s.user_id JOIN pv ON pv.id = s.product_id JOIN sp ON sp.user_id = s.user_id)
+"""
+)
+
+#: Reference SQL (DuckDB): sample users numbered from 0 in ascending id order.
+USER_VOCABULARY_SQL = _SAMPLES + _VOCABULARIES + "SELECT id, idx FROM uv"
+
+#: Reference SQL: sample products numbered from 0 in ascending id order.
+PRODUCT_VOCABULARY_SQL = _SAMPLES + _VOCABULARIES + "SELECT id, idx FROM pv"
+
+#: Reference SQL: the seeded 20 percent user split.
+USER_SPLIT_SQL = _SAMPLES + _SPLIT + "SELECT user_id, split FROM sp"
+
+#: Reference SQL: every sample with its indices, float label and split side.
+ENCODE_AND_SPLIT_SQL = _ENCODED + "SELECT user_id, product_id, user_idx, product_idx, label, split FROM enc"
+
+#: Reference SQL: encoded triples of the fit side.
+TRAINING_EXAMPLES_SQL = _ENCODED + "SELECT user_idx, product_idx, label FROM enc WHERE split = 'fit'"
+
+#: Reference SQL: encoded samples with their raw ids recovered.
+DECODE_IDS_SQL = _ENCODED + "SELECT user_idx, product_idx, user_id, product_id, label FROM enc"
+
+#: Reference SQL: samples and users per split side and label.
+SAMPLE_SPLIT_COUNTS_SQL = (
+    _ENCODED
+    + """SELECT split, CAST(label AS INTEGER) AS y, count(*)::BIGINT AS samples, count(DISTINCT user_id)::BIGINT AS users
+FROM enc GROUP BY split, CAST(label AS INTEGER)"""
+)
+
+#: Reference SQL: one-hot indices, user block first, then product block.
+ONE_HOT_FEATURES_SQL = (
+    _ENCODED
+    + """, n AS (SELECT (SELECT count(*) FROM uv) AS nu, (SELECT count(*) FROM pv) AS np)
+SELECT user_id, product_id, CAST(nu + np AS INTEGER) AS features_size,
+       [user_idx, CAST(nu + product_idx AS INTEGER)] AS features_indices, label
+FROM enc, n"""
+)
