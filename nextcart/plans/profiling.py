@@ -14,7 +14,8 @@ from nextcart.operators import integrity as I
 from nextcart.operators import profile as P
 from nextcart.operators.purchases import product_frequency as _product_frequency
 from nextcart.sources.tables import (
-    AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, RAW_TABLES, TRAIN_LINES, read_table, read_tables,
+    AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, RAW_TABLES, SCHEMAS, TRAIN_LINES, read_table,
+    read_tables,
 )
 
 ORDER_ATTRIBUTES = ["order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
@@ -364,3 +365,27 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
         ("products", 4), ("aisles", 2), ("departments", 2),
     )
 )
+
+
+def _column_profile_sql(table: str) -> str:
+    fields = SCHEMAS[table].fields
+    parts = []
+    for pos, f in enumerate(fields, start=1):
+        present_sql = f"{f.name} IS NOT NULL"
+        if f.dataType.simpleString() in ("double", "float"):
+            present_sql += f" AND NOT isnan({f.name})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {pos} AS position, "
+            f"'{f.dataType.simpleString()}' AS data_type, count(*)::BIGINT AS n_rows, "
+            f"count(*) FILTER (WHERE {present_sql})::BIGINT AS non_null FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_COLUMN_PROFILE = " UNION ALL ".join(_column_profile_sql(t) for t in RAW_TABLES)
+
+#: Reference SQL (DuckDB) for the column profile, from the declared column lists and types.
+SCHEMA_PROFILE_SQL = f"SELECT table_name, column_name, position, data_type, non_null FROM ({_COLUMN_PROFILE})"
+
+#: Reference SQL for missing values per column.
+NULL_COUNTS_SQL = f"SELECT table_name, column_name, n_rows - non_null AS n_null FROM ({_COLUMN_PROFILE})"

@@ -220,3 +220,18 @@ REPEAT_FREQUENCY_BASELINE_SQL = _baseline_sql(
     "SELECT s.user_id, s.product_id, CAST(coalesce(c.orders, 0) AS DOUBLE) AS score, CAST(s.y AS FLOAT) AS label "
     "FROM s LEFT JOIN (" + USER_PRODUCT_COUNTS_SQL + ") c USING (user_id, product_id)"
 )
+
+
+_HELD_OUT_SCORED = (
+    _SCORED
+    + ","
+    + SP.USER_SPLIT_TEMPLATE_SQL.format(samples="s", seed=SEED, test_size=TEST_SIZE)
+    + ", p AS (SELECT sc.user_id, sc.product_id, sc.score, sc.label FROM sc JOIN sp ON sp.user_id = sc.user_id"
+    + " WHERE sp.split = 'held_out')"
+)
+
+#: Reference SQL for the held-out users' pairs scored by the stand-in model.
+PREDICT_HELD_OUT_SQL = _HELD_OUT_SCORED + " SELECT user_id, product_id, score, label FROM p"
+
+#: Reference SQL for the end-to-end evaluation with the stand-in model.
+EVALUATE_ORACLE_MODEL_SQL = _HELD_OUT_SCORED + "," + R.RANKED_SQL + "," + R.USER_METRICS_SQL + R.MEAN_METRICS_SQL
