@@ -4,10 +4,18 @@ Candidates of a user are that user's scored pairs.  Ranks order by score
 descending with ties to the lower ``product_id``, so every metric shares one
 deterministic ranking; a NULL or NaN score ranks last.
 
-All per-user work is one window partitioned by ``user_id`` followed by a
-``groupBy('user_id')`` that reuses the window's partitioning, so predictions
-are shuffled once.  Top-K filters on ``row_number`` become Spark's
-per-group limit, which trims rows before the shuffle.
+No step puts all candidates of one user into one task, because a single
+heavy user may hold a large share of all pairs:
+
+* Top-K work (recommendations, hits, metrics) filters ``row_number <= k``,
+  which Spark plans as a partial per-group limit *before* the shuffle, so a
+  user ships at most ``k`` rows per map task.  Per-user relevant counts are
+  plain aggregates with map-side partial counts.
+* Full rankings (every candidate with its rank) use a global range-partitioned
+  sort on ``(user, score, product)``.  A heavy user's candidates spread over
+  many sorted partitions; each row's rank is its position within its
+  (partition, user) run plus the rows of that user in earlier partitions,
+  summed over a small per-run count table.
 """
 
 from __future__ import annotations
@@ -16,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcart.functions.columns import ideal_dcg_table
+from nextcart.workspace import checkpoint_root
 
 K = 10
 
@@ -30,29 +39,79 @@ def user_order(score: str = "score") -> Window:
     return Window.partitionBy("user_id").orderBy(_clean_score(score).desc_nulls_last(), F.col("product_id").asc())
 
 
-def rank_candidates(preds: DataFrame, score: str = "score") -> DataFrame:
-    """Add the 1-based ``rank`` of each candidate within its user."""
-    return preds.withColumn("rank", F.row_number().over(user_order(score)).cast("int"))
-
-
 def _is_hit(label: str = "label") -> Column:
     return F.col(label) == 1
 
 
+def _hit_flag(label: str = "label") -> Column:
+    return F.when(_is_hit(label), 1).otherwise(0)
+
+
+def _sorted_runs(preds: DataFrame, score: str) -> DataFrame:
+    """Candidates globally sorted by (user, score desc, product), tagged with
+    their sorted partition ``_part`` and a within-partition position ``_pos``.
+
+    The range partitioner splits a heavy user over as many partitions as its
+    rows need.  The sorted table is checkpointed (in the session's shared
+    checkpoint folder) so every later pass sees the same partitions.
+    """
+    checkpoint_root(preds.sparkSession)
+    ordered = (
+        preds.withColumn("_s", _clean_score(score))
+        .orderBy(F.col("user_id").asc_nulls_first(), F.col("_s").desc_nulls_last(), F.col("product_id").asc_nulls_first())
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    return ordered.checkpoint(eager=True)
+
+
+def _ranked_runs(preds: DataFrame, score: str) -> DataFrame:
+    """Every candidate with ``rank`` and running ``cum_hits`` within its user.
+
+    Within one (partition, user) run, a running window over ``_pos`` gives
+    the local rank and hits; a run is bounded by one sorted partition.  The
+    rows and hits of the same user in earlier partitions come from the run
+    count table (one row per run; a user spans at most all partitions).
+    """
+    runs = _sorted_runs(preds, score)
+    run = Window.partitionBy("_part", "user_id").orderBy("_pos")
+    local = runs.withColumn("_lrank", F.row_number().over(run)).withColumn(
+        "_lhits", F.sum(_hit_flag()).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    counts = runs.groupBy("_part", "user_id").agg(F.count("*").alias("_n"), F.sum(_hit_flag()).alias("_h"))
+    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_part").alias("_opart"),
+        F.col("user_id").alias("_ouser"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_h").over(earlier), F.lit(0)).alias("_h_before"),
+    )
+    cond = (local["_part"] == offsets["_opart"]) & local["user_id"].eqNullSafe(offsets["_ouser"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.withColumn("rank", (F.col("_n_before") + F.col("_lrank")).cast("int")).withColumn(
+        "cum_hits", (F.col("_h_before") + F.col("_lhits")).cast("bigint")
+    )
+
+
+def rank_candidates(preds: DataFrame, score: str = "score") -> DataFrame:
+    """Add the 1-based ``rank`` of each candidate within its user."""
+    return _ranked_runs(preds, score).select(*preds.columns, "rank")
+
+
 def running_precision(preds: DataFrame, score: str = "score") -> DataFrame:
     """Rank plus ``cum_hits`` (relevant rows ranked at or above) and ``cum_hits / rank``."""
-    w = user_order(score)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        preds.withColumn("rank", F.row_number().over(w).cast("int"))
-        .withColumn("cum_hits", F.sum(F.when(_is_hit(), 1).otherwise(0)).over(running).cast("bigint"))
-        .withColumn("precision_at_rank", F.col("cum_hits") / F.col("rank"))
+    return _ranked_runs(preds, score).select(
+        *preds.columns, "rank", "cum_hits", (F.col("cum_hits") / F.col("rank")).alias("precision_at_rank")
     )
 
 
 def top_k(preds: DataFrame, k: int = K, score: str = "score") -> DataFrame:
-    """The best ``k`` candidates of each user (fewer if the user has fewer)."""
-    return rank_candidates(preds, score).where(F.col("rank") <= k)
+    """The best ``k`` candidates of each user (fewer if the user has fewer).
+
+    The ``rank <= k`` filter over ``row_number`` becomes a per-group limit
+    applied on each map task before the shuffle and again after it.
+    """
+    return preds.withColumn("rank", F.row_number().over(user_order(score)).cast("int")).where(F.col("rank") <= k)
 
 
 def relevant_items(preds: DataFrame) -> DataFrame:
@@ -72,12 +131,28 @@ def evaluable_users(preds: DataFrame) -> DataFrame:
     return candidate_counts(preds).where(F.col("relevant") > 0)
 
 
+def _top_k_hits(preds: DataFrame, k: int, score: str) -> DataFrame:
+    """Per user with candidates: ``_hits``, ``_ap_sum`` and ``_dcg`` over the top ``k``.
+
+    The running hit count is a window over at most ``k`` rows per user that
+    reuses the top-k partitioning.
+    """
+    top = top_k(preds, k, score)
+    upto = Window.partitionBy("user_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    top = top.withColumn("_cum", F.sum(_hit_flag()).over(upto))
+    return top.groupBy("user_id").agg(
+        F.count_if(_is_hit()).alias("_hits"),
+        F.sum(F.when(_is_hit(), F.col("_cum") / F.col("rank")).otherwise(0.0)).alias("_ap_sum"),
+        F.sum(F.when(_is_hit(), 1.0 / F.log2(F.col("rank") + 1.0)).otherwise(0.0)).alias("_dcg"),
+    )
+
+
 def hits_at_k(preds: DataFrame, k: int = K, score: str = "score") -> DataFrame:
     """Per user: relevant rows in the top ``k`` and relevant rows overall."""
-    ranked = rank_candidates(preds, score)
-    return ranked.groupBy("user_id").agg(
-        F.count_if(_is_hit() & (F.col("rank") <= k)).alias("hits"),
-        F.count_if(_is_hit()).alias("relevant"),
+    counts = candidate_counts(preds).select("user_id", "relevant")
+    hits = _top_k_hits(preds, k, score).select("user_id", F.col("_hits").alias("hits"))
+    return counts.join(hits, counts["user_id"].eqNullSafe(hits["user_id"])).select(
+        counts["user_id"], "hits", "relevant"
     )
 
 
@@ -89,22 +164,22 @@ def user_metrics(preds: DataFrame, k: int = K, score: str = "score") -> DataFram
     * AP        = sum over hits of (hits so far / rank), over min(R, k)
     * NDCG      = DCG / IDCG with linear gain, DCG = sum over hits of
       1 / log2(rank + 1) and IDCG the same for min(R, k) hits at the top.
+
+    R comes from a partially aggregated count over all candidates; hits, AP
+    and DCG only need each user's top ``k`` rows.
     """
-    ranked = running_precision(preds, score)
-    hit_in_k = _is_hit() & (F.col("rank") <= k)
-    per_user = ranked.groupBy("user_id").agg(
-        F.count_if(_is_hit()).alias("_r"),
-        F.count_if(hit_in_k).alias("_hits"),
-        F.sum(F.when(hit_in_k, F.col("precision_at_rank")).otherwise(0.0)).alias("_ap"),
-        F.sum(F.when(hit_in_k, 1.0 / F.log2(F.col("rank") + 1.0)).otherwise(0.0)).alias("_dcg"),
-    ).where(F.col("_r") > 0)
+    relevant = evaluable_users(preds).select("user_id", F.col("relevant").alias("_r"))
+    top = _top_k_hits(preds, k, score)
+    per_user = relevant.join(top, relevant["user_id"].eqNullSafe(top["user_id"])).select(
+        relevant["user_id"], "_r", "_hits", "_ap_sum", "_dcg"
+    )
     idcg = F.array(*[F.lit(v) for v in ideal_dcg_table(k)])
     cut = F.least(F.col("_r"), F.lit(k)).cast("int")
     return per_user.select(
         "user_id",
         (F.col("_hits") / F.lit(float(k))).alias("precision_at_k"),
         (F.col("_hits") / F.col("_r")).alias("recall_at_k"),
-        (F.col("_ap") / cut).alias("map_at_k"),
+        (F.col("_ap_sum") / cut).alias("map_at_k"),
         F.coalesce(F.try_divide(F.col("_dcg"), F.element_at(idcg, cut)), F.lit(0.0)).alias("ndcg_at_k"),
     )
 

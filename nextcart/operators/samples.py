@@ -13,7 +13,7 @@ pairs are deduplicated with map-side partial aggregation before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcart.functions.columns import normalised_tag
@@ -81,8 +81,10 @@ def labelled_samples(history: DataFrame, target: DataFrame) -> DataFrame:
     """``(user_id, product_id, y)``: target products are 1, other history products 0.
 
     Users lacking either side are dropped.  The two inputs are tagged,
-    stacked and grouped once per pair; a window over the user then keeps
-    users having both sides.
+    stacked and grouped once per pair.  The users having both sides come
+    from a per-user aggregate of the pair flags (map-side partial, so a heavy
+    user costs one row per task), and a semi-join keeps their pairs; a skewed
+    user's partition of that join can be split by adaptive execution.
     """
     tagged = history.select(
         "user_id", "product_id", F.lit(1).alias("in_history"), F.lit(0).alias("y")
@@ -92,13 +94,13 @@ def labelled_samples(history: DataFrame, target: DataFrame) -> DataFrame:
     pairs = tagged.groupBy("user_id", "product_id").agg(
         F.max("in_history").alias("in_history"), F.max("y").alias("y")
     )
-    user = Window.partitionBy("user_id")
-    return (
-        pairs.withColumn("_has_history", F.max("in_history").over(user))
-        .withColumn("_has_target", F.max("y").over(user))
-        .where((F.col("_has_history") == 1) & (F.col("_has_target") == 1))
-        .select("user_id", "product_id", F.col("y").cast("int").alias("y"))
+    both = (
+        pairs.groupBy("user_id")
+        .agg(F.max("in_history").alias("_h"), F.max("y").alias("_t"))
+        .where((F.col("_h") == 1) & (F.col("_t") == 1))
+        .select("user_id")
     )
+    return pairs.join(both, "user_id", "left_semi").select("user_id", "product_id", F.col("y").cast("int").alias("y"))
 
 
 def build_samples(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame) -> DataFrame:
