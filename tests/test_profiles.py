@@ -52,3 +52,26 @@ def test_exploration_session_reports_every_step(spark, sf001, scratch):
         assert 0.0 <= evaluation[k] <= 1.0
     rows = {r["item"]: r["value"] for r in report if r["section"] == "table_rows"}
     assert rows["aisles"] == 134 and rows["departments"] == 21
+
+
+def _brute_smallest(rows, n):
+    seen = {}
+    for key, tag in sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0)):
+        if key is not None and key not in seen:
+            seen[key] = tag
+    return [(i + 1, k) for i, k in enumerate(sorted(seen)[:n])]
+
+
+def test_smallest_by_key_survives_a_crowded_head(spark):
+    from nextcart.operators.profile import smallest_by_key
+
+    # Made up: key 1 is repeated 500 times, so the head of the sort is crowded
+    # and the capped fast path must hand over to the distributed distinct.
+    rows = [(1, "copy")] * 500 + [(None, "no key"), (7, "a"), (3, "b"), (3, "b"), (9, "c"), (5, "d")]
+    df = spark.createDataFrame(rows, "k bigint, tag string").repartition(4)
+    for cap in (8, None):
+        got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", 3, max_head=cap).orderBy("rank").collect()]
+        assert got == _brute_smallest(rows, 3)
+    got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", 10, max_head=8).orderBy("rank").collect()]
+    assert got == _brute_smallest(rows, 10)
+    assert smallest_by_key(df.where("k > 100"), "k", 3).count() == 0
