@@ -9,8 +9,10 @@ that survives restarts:
   neither loses nor doubles a batch.  Copies are dropped by
   ``dropDuplicates`` on the key with no watermark: a copy can arrive any
   time later, so every written key is remembered in the state store
-  (partitioned by key across ``spark.sql.shuffle.partitions`` tasks; use
-  the RocksDB state store provider for large key counts).
+  (partitioned by key across ``spark.sql.shuffle.partitions`` tasks).  That
+  state grows with the feed, so unless the session already names a state
+  store provider, the jobs choose the RocksDB provider, which keeps state on
+  local disk with changelog checkpoints instead of in executor heap.
 * **Keyed running results** (purchases per product, purchase sets per user)
   are streaming aggregations in update mode; each micro-batch's changed
   keys are upserted into a versioned table (:mod:`nextcart.streaming.tables`),
@@ -38,6 +40,21 @@ from nextcart.workspace import ensure_table
 #: Default trigger: process everything available now, in bounded batches, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already names a provider.
+
+    De-duplication state holds every key ever written, so it must not live
+    in executor heap.  A query restarted from a checkpoint keeps the provider
+    it was started with.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -54,6 +71,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     by a one-name glob (``<folder>/{<name>}``), since the file source takes a
     plain path as the folder of its files.
     """
+    prefer_disk_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

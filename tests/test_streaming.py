@@ -112,3 +112,22 @@ def test_upsert_batch_is_idempotent(spark, scratch):
     upsert_batch(b1, 1, root, ["product_id"])
     got = sorted(tuple(r) for r in read_latest(spark, root, "product_id bigint, purchases bigint").collect())
     assert got == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_state_store_is_disk_backed_unless_chosen(spark):
+    from nextcart.streaming.jobs import ROCKSDB_PROVIDER, STATE_PROVIDER, prefer_disk_state
+
+    before = spark.conf.get(STATE_PROVIDER, None)
+    try:
+        spark.conf.unset(STATE_PROVIDER)
+        prefer_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER) == ROCKSDB_PROVIDER
+        chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(STATE_PROVIDER, chosen)
+        prefer_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
