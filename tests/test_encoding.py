@@ -31,3 +31,4 @@ def test_sparse_vectors_match_brute_force_layout(spark):
         key = (r["user_idx"], r["product_idx"])
         if key in indexed:
             assert indexed[key] == list(r["features"].indices)
+
