@@ -15,7 +15,7 @@ from nextcart.operators import ranking as R
 from nextcart.operators import samples as S
 from nextcart.operators import split as SP
 from nextcart.operators.purchases import PRODUCT_FREQUENCY_SQL, USER_PRODUCT_COUNTS_SQL, product_frequency, user_product_counts
-from nextcart.plans.labelling import samples_frame
+from nextcart.plans.labelling import build_labelled_samples, samples_frame
 from nextcart.sources.model_store import load_model, save_model
 from nextcart.sources.tables import ORDERS, PRIOR_LINES, PRODUCTS, read_tables
 from nextcart.workspace import run_folder
@@ -25,15 +25,25 @@ FACTORS = 32
 TEST_SIZE = 0.2
 
 
+def _stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled samples written once to a fresh run folder and read back.
+
+    Jobs below read the samples several times (pairs, user ids, product ids,
+    the split); reading a stored table computes the joins over the raw tables
+    once instead of once per use.
+    """
+    return build_labelled_samples(spark, data_dir)
+
+
 def _stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = samples_frame(spark, data_dir)
+    samples = _stored_samples(spark, data_dir)
     params = M.stand_in_parameters(samples, SEED, FACTORS)
     return M.predictions(samples, params, FACTORS, 0.0)
 
 
 def oracle_fm_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in parameters ``(side, id, bias, factors)`` for every sample user and product."""
-    return M.stand_in_parameters(samples_frame(spark, data_dir), SEED, FACTORS)
+    return M.stand_in_parameters(_stored_samples(spark, data_dir), SEED, FACTORS)
 
 
 def fm_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def _held_out_samples(samples: DataFrame) -> DataFrame:
 
 def predict_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out users' labelled pairs scored by the stand-in model, with true ids."""
-    samples = samples_frame(spark, data_dir)
+    samples = _stored_samples(spark, data_dir)
     params = M.stand_in_parameters(samples, SEED, FACTORS)
     return M.predictions(_held_out_samples(samples), params, FACTORS, 0.0)
 
@@ -109,7 +119,7 @@ def evaluate_oracle_model(spark: SparkSession, data_dir: str, out: str | None =
     and returns their means.
     """
     root = out or run_folder(spark, "evaluate_oracle_model")
-    samples = samples_frame(spark, data_dir)
+    samples = _stored_samples(spark, data_dir)
     params = M.with_global(M.stand_in_parameters(samples, SEED, FACTORS), 0.0)
     save_model(params, f"{root}/model", FACTORS, SEED, SEED, TEST_SIZE)
     model = load_model(spark, f"{root}/model")
