@@ -31,14 +31,17 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _powers = {_BASE: np.ones(1, dtype=np.uint64), _BASE_INVERSE: np.ones(1, dtype=np.uint64)}
 
 
+SLICE_ROWS = 4096
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Split a batch into runs of rows holding about ``limit`` bytes of ``column`` (one row at least)."""
+    """Split a batch into runs of at most ``SLICE_ROWS`` rows and about ``limit`` bytes of ``column``."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     total = np.cumsum(sizes)
     start = 0
     while start < len(batch):
         before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + limit, side="right")))
+        end = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(total, before + limit, side="right"))))
         yield batch.slice(start, end - start)
         start = end
 
@@ -133,3 +136,26 @@ def run_starts(words: Words, n: int) -> np.ndarray:
     """Positions at which a run of ``n`` words fits into its own text."""
     room = np.repeat(words.first[1:], words.counts) - np.arange(len(words.starts))
     return np.flatnonzero(room >= n)
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.LargeStringArray:
+    """Each text's kept words, joined by one space."""
+    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    joined = np.append(words.data, np.uint8(0x20))[np.arange(total[-1]) + np.repeat(starts - total[:-1], lengths)]
+    joined[total[1:] - 1] = 0x20
+    kept_before = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    offsets = total[kept_before]
+    filled = np.diff(offsets) > 0
+    joined = np.delete(joined, offsets[1:][filled] - 1)  # no space after a text's last word
+    offsets = offsets - np.concatenate([[0], np.cumsum(filled)])
+    return pa.LargeStringArray.from_buffers(len(filled), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined))
+
+
+def listed(values: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """True for each value that the list of its owner (a row number) contains; a null list is empty."""
+    lists = lists.cast(pa.large_list(pa.int64()))
+    items = lists.flatten().to_numpy().view(np.uint64)
+    row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    spread = np.uint64(_BASE)
+    return np.isin(values + owner.astype(np.uint64) * spread, items + row.astype(np.uint64) * spread)
