@@ -146,19 +146,28 @@ def document_signatures(texts: pa.Array, n: int, similarity: tuple[int, int]) ->
 
 
 def indexed(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
-    """``doc_id, size, spare, signatures`` of every document."""
+    """``doc_id, signature`` of every subset by which a document is found."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sizes, spare, signatures, owner = document_signatures(part.column("text"), n, similarity)
-                order = np.argsort(owner, kind="stable")
-                offsets = np.searchsorted(owner[order], np.arange(len(part) + 1))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signatures[order].view(np.int64)))
-                columns = [part.column("doc_id"), pa.array(sizes), pa.array(spare, pa.int32()), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "spare", "signatures"])
+                _, _, signatures, owner = document_signatures(part.column("text"), n, similarity)
+                columns = [part.column("doc_id").take(pa.array(owner)), pa.array(signatures.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, spare int, signatures array<long>")
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, signature long")
+
+
+def set_sizes(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
+    """``doc_id, size, spare``: the number of n-grams and of spare segments of every document."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sizes, spare, _, _ = document_signatures(part.column("text"), n, similarity)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), pa.array(spare, pa.int32())], ["doc_id", "size", "spare"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, spare int")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
@@ -191,8 +200,8 @@ def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) ->
     as one document, so their texts' links are joined.
     """
     a, b = similarity
-    index = stored(indexed(docs, n, similarity), "ngram-index")
-    rows = index.where("doc_id is not null").select("doc_id", "size", "spare", F.explode("signatures").alias("signature"))
+    sizes = stored(set_sizes(docs, n, similarity), "ngram-set-sizes")
+    rows = indexed(docs.where("doc_id is not null"), n, similarity)
     together = Window.partitionBy("signature")
     shared = stored(
         rows.withColumn("first", F.min("doc_id").over(together)).withColumn("_last", F.max("doc_id").over(together)).where("first < _last").drop("_last"),
@@ -208,17 +217,18 @@ def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) ->
 
     placed = shared.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     crowd = placed.groupBy("signature").agg(F.count_distinct("component").alias("crowd")).where("crowd > 1")
-    open_rows = placed.drop("first").join(crowd, "signature")
+    limits = sizes.groupBy("doc_id").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("spare").alias("spare"))
+    open_rows = placed.drop("first").join(crowd, "signature").join(limits, "doc_id")
     costly = open_rows.where(F.col("crowd") > CROWDED).groupBy("doc_id").agg(F.count("*").alias("costly"))
     # A document can do without its costly subsets if it has spare segments for them all.
     allocated = open_rows.join(costly, "doc_id", "left").where((F.col("crowd") <= CROWDED) | (F.col("costly") > F.col("spare")))
     one, other = allocated.alias("x"), allocated.alias("y")
-    fits = (F.col("x.size") * a <= F.col("y.size") * b) & (F.col("y.size") * a <= F.col("x.size") * b)
+    fits = (F.col("x.least") * a <= F.col("y.most") * b) & (F.col("y.least") * a <= F.col("x.most") * b)
     across = one.join(other, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & fits)
     rest = stored(across.select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v")).distinct(), "remaining-pairs")
     more = stored(verified(rest, texts, n, similarity), "further-links")
     final = components(links.unionAll(more)).withColumnRenamed("node", "doc_id") if more.head(1) else grouped.withColumnRenamed("node", "doc_id")
-    return index.join(final, "doc_id", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return sizes.join(final, "doc_id", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
