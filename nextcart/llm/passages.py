@@ -28,6 +28,7 @@ from nextcart.llm.text_arrays import Words, join_words, listed, ngram_hashes, ru
 WINDOW = 13
 PERIOD = 7
 COVER = (0, 1, 3)
+NO_ID = -(1 << 63)  # stands for a missing doc_id inside the job, so that both joins share one shuffle of the texts
 
 
 def _distinct(hashes: np.ndarray, rows: np.ndarray, part: pa.RecordBatch, name: str) -> pa.RecordBatch:
@@ -59,8 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     words joined by one space.  A null text has no words; a document without
     id, or with fewer words than a window, stays whole.
     """
-    docs = docs.select("doc_id", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,15 +99,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 columns = [part.column("doc_id"), pa.array(words.counts), pa.array(words.counts - kept), join_words(words, keep).cast(pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    known = docs.where("doc_id is not null")
+    known = docs.where(F.col("doc_id") != NO_ID)
     by_anchor, by_passage = Window.partitionBy("anchor"), Window.partitionBy("passage")
-    anchors = known.mapInArrow(anchor_rows, f"anchor long, doc_id {id_type}")
+    anchors = known.mapInArrow(anchor_rows, "anchor long, doc_id long")
     shared = anchors.withColumn("_low", F.min("doc_id").over(by_anchor)).withColumn("_high", F.max("doc_id").over(by_anchor)).where("_low < _high")
     around = docs.join(_hash_lists(shared, "anchor"), "doc_id").select("doc_id", "text", "anchor")
-    passages = around.mapInArrow(window_rows, f"passage long, doc_id {id_type}")
+    passages = around.mapInArrow(window_rows, "passage long, doc_id long")
     repeated = passages.withColumn("_low", F.min("doc_id").over(by_passage)).where("_low < doc_id")
     marked = docs.join(_hash_lists(repeated, "passage"), "doc_id", "left").select("doc_id", "text", "passage")
-    return marked.mapInArrow(removed, f"doc_id {id_type}, n_words long, n_removed long, kept_text string")
+    cleaned = marked.mapInArrow(removed, "doc_id long, n_words long, n_removed long, kept_text string")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
