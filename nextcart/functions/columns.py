@@ -16,8 +16,8 @@ EVAL_SETS = ("prior", "train", "test")
 
 
 def normalised_tag(col: str | Column) -> Column:
-    """Split tag trimmed of surrounding spaces and lower-cased (`` PRIOR`` -> ``prior``)."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Split tag trimmed of surrounding white space and lower-cased (`` PRIOR`` -> ``prior``)."""
+    return F.lower(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
 
 
 def nan_to_null(col: str | Column) -> Column:

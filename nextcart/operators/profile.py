@@ -151,42 +151,11 @@ def hour_dow_matrix(orders: DataFrame) -> DataFrame:
     )
 
 
-def smallest_by_key(df: DataFrame, key: str, n: int, max_head: int | None = None) -> DataFrame:
-    """The ``n`` rows with the smallest distinct ``key`` (one row per key), with ``rank``.
-
-    Fast path: a per-partition top-m scan (no full sort or shuffle) brings at
-    most ``m`` keys to the driver; ``m`` starts at ``n`` and grows only while
-    repeated keys crowd the head, up to ``max_head`` (default ``64 * n``).  If
-    the head is still too crowded - a few keys repeated very often - the
-    ``n`` smallest distinct keys come from a distributed distinct instead, so
-    the driver never holds more than ``max_head`` keys whatever the skew.
-    The chosen keys (at most ``n``) then select the rows with a broadcast
-    semi-join.
-    """
-    spark = df.sparkSession
-    k = F.col(key)
-    cap = max(max_head if max_head is not None else 64 * n, n, 1)
-    m = max(n, 1)
-    distinct: list | None = None
-    while True:
-        head = [r[0] for r in df.select(key).where(k.isNotNull()).orderBy(key).limit(m).collect()]
-        keys = sorted(set(head))
-        if len(keys) >= n or len(head) < m:
-            distinct = keys
-            break
-        if m >= cap:
-            break
-        m = min(m * 4, cap)
-    if n <= 0:
-        return spark.createDataFrame([], T.StructType([T.StructField("rank", T.IntegerType())] + df.schema.fields))
-    if distinct is not None:
-        if not distinct:
-            return spark.createDataFrame([], T.StructType([T.StructField("rank", T.IntegerType())] + df.schema.fields))
-        kth = distinct[min(n, len(distinct)) - 1]
-        chosen = df.where(k <= F.lit(kth))
-    else:
-        smallest = df.select(key).where(k.isNotNull()).distinct().orderBy(key).limit(n)
-        chosen = df.join(F.broadcast(smallest), key, "left_semi")
+def smallest_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest distinct ``key`` (one row per key), with ``rank``."""
+    smallest = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
+    # At most n keys are broadcast.
+    chosen = df.join(F.broadcast(smallest), key, "left_semi")
     rows = chosen.dropDuplicates([key])
     # At most n rows remain, so a window without partitions is bounded.
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(key)).cast("int"))

@@ -70,13 +70,13 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
-    """One clean row per valid ``order_id``, the latest ``ingested_at`` winning.
+    """One clean row per valid ``order_id``, the latest ``ingested_at`` winning; a missing one counts as earliest.
 
     Used for incoming batches, where a key may legitimately carry a newer
     version of an order.
     """
     n = normalise_orders(orders).where(valid_order())
-    latest = n.groupBy("order_id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.col("ingested_at")).alias("_row"))
+    latest = n.groupBy("order_id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.struct("ingested_at")).alias("_row"))
     return latest.select("_row.*")
 
 

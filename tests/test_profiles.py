@@ -65,13 +65,10 @@ def _brute_smallest(rows, n):
 def test_smallest_by_key_survives_a_crowded_head(spark):
     from nextcart.operators.profile import smallest_by_key
 
-    # Made up: key 1 is repeated 500 times, so the head of the sort is crowded
-    # and the capped fast path must hand over to the distributed distinct.
+    # Made up: key 1 is repeated 500 times, so the head of the sort is crowded.
     rows = [(1, "copy")] * 500 + [(None, "no key"), (7, "a"), (3, "b"), (3, "b"), (9, "c"), (5, "d")]
     df = spark.createDataFrame(rows, "k bigint, tag string").repartition(4)
-    for cap in (8, None):
-        got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", 3, max_head=cap).orderBy("rank").collect()]
-        assert got == _brute_smallest(rows, 3)
-    got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", 10, max_head=8).orderBy("rank").collect()]
-    assert got == _brute_smallest(rows, 10)
+    for n in (3, 10):
+        got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", n).orderBy("rank").collect()]
+        assert got == _brute_smallest(rows, n)
     assert smallest_by_key(df.where("k > 100"), "k", 3).count() == 0

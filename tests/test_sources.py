@@ -47,3 +47,19 @@ def test_malformed_csv_row_fails_the_read(spark, scratch):
         f.write("product_id,product_name,aisle_id,department_id\n1,Milk,3,4\n2,Bread,not-a-number,4\n")
     with pytest.raises(Exception):
         read_csv_table(spark, folder, PRODUCTS_SCHEMA).collect()
+
+
+def test_padded_tags_and_missing_arrival_times(spark):
+    """Made-up deliveries: tags padded with tabs and newlines, and rows that never got an arrival time."""
+    from datetime import datetime
+
+    from nextcart.sources.ingest import latest_orders
+    from nextcart.sources.tables import ORDERS_SCHEMA
+
+    rows = [
+        (1, 7, "\tprior\n", 1, 0, 9, None, None),
+        (2, 7, " TEST\r\n", 2, 1, 9, 3.0, None),
+        (2, 7, "train", 2, 1, 9, 4.0, datetime(2025, 1, 1)),
+    ]
+    got = latest_orders(spark.createDataFrame(rows, ORDERS_SCHEMA)).select("order_id", "eval_set").collect()
+    assert sorted(map(tuple, got)) == [(1, "prior"), (2, "train")]
