@@ -15,13 +15,17 @@ segments' subsets, and only documents with a common one are compared.
   each one-element deletion too.
 * Each band has ``spare`` segments beyond the pigeonhole, so every document may
   leave out as many.  They are allocated by cost: left out are subsets of one
-  element or none, and those that many unrelated documents share.  A document with
-  more of these than spare segments leaves out none, so no link is ever lost.
+  element or none, which unrelated documents share most.  A document with more of
+  these than spare segments leaves out none, so no link is ever lost.
 
 Large groups are linked without comparing all pairs.  First each document is
 compared with one partner, the smallest id that it meets most often; verified
-links give first components.  Then only pairs that share a segment but are in
-different components are compared.  Every comparison is exact.
+links give first components.  Only subsets that different components share are
+still open.  Thousands of documents can have such a subset in common without any
+link, such as short texts around one standard passage.  So two open documents are
+compared only if they also share one of their rarest n-grams: similar sets that
+agreed in none of those would have too many elements to differ in.  Every
+comparison is exact.
 """
 
 from __future__ import annotations
@@ -41,7 +45,6 @@ from nextcart.llm.text_arrays import mix, ngram_hashes, run_starts, slices, spli
 
 DELETION_SIZE = 40
 BAND_GROWTH = 1.5
-CROWDED = 8  # unrelated components that make a shared subset costly
 
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = (1 << 52) - 1
@@ -94,15 +97,12 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
             elements.append(ngram_hashes(hashes, size)[words.first[short]] + np.uint64(size))
             rows.append(short)
     keys = np.unique((np.concatenate(rows).astype(np.uint64) << _HASH_BITS) | (np.concatenate(elements) >> np.uint64(12)))
-    return keys & np.uint64(_HASH_MASK), np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << _HASH_BITS)
+    starts = np.searchsorted(keys, np.arange(len(texts), dtype=np.uint64) << _HASH_BITS)
+    return keys & np.uint64(_HASH_MASK), np.append(starts, len(keys))
 
 
 def _band_signatures(elements: np.ndarray, sizes: np.ndarray, rows: np.ndarray, band: Band, number: int):
-    """``(signature, row, weak)`` of the sets ``rows`` in one band.
-
-    ``elements`` are those rows' elements one after another.  ``weak`` is True
-    for subsets that a document may leave out at once.
-    """
+    """``(signature, row)`` of the sets ``rows`` in one band; ``elements`` are those rows' elements one after another."""
     owner = np.repeat(np.arange(len(rows)), sizes)
     seed = np.uint64((number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
     cell = owner * band.segments + (mix(elements ^ seed) % np.uint64(band.segments)).astype(np.int64)
@@ -120,29 +120,25 @@ def _band_signatures(elements: np.ndarray, sizes: np.ndarray, rows: np.ndarray,
     few_of_row = few.reshape(len(rows), band.segments).sum(axis=1) if len(rows) else np.zeros(0, dtype=np.int64)
     left_out = (count <= (1 if band.deletions else 0)) & np.repeat(few_of_row <= band.spare, band.segments)
     keep = ~left_out[at]
-    return signature[keep], rows[at[keep] // band.segments], band.spare - few_of_row
+    return signature[keep], rows[at[keep] // band.segments]
 
 
-def document_signatures(texts: pa.Array, n: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Set size and spare segments of each text, and the ``(signature, row)`` pairs of all."""
+def document_signatures(texts: pa.Array, n: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``(signature, row)`` pairs of all texts."""
     elements, offsets = ngram_sets(texts, n)
     sizes = np.diff(offsets)
     a, b = similarity
     bands = size_bands(similarity, 1 << max(8, int(sizes.max(initial=1)).bit_length()))
-    spare = np.full(len(sizes), 1 << 20)
-    signatures, owners = [], []
+    signatures, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
     for number, band in enumerate(bands):
         # In the band itself, or above it with room for a smaller partner inside.
         rows = np.flatnonzero((sizes >= band.low) & (a * sizes <= b * band.high))
         if len(rows):
             inside = np.arange(sizes[rows].sum()) + np.repeat(offsets[rows] - np.cumsum(sizes[rows]) + sizes[rows], sizes[rows])
-            found, owner, left = _band_signatures(elements[inside], sizes[rows], rows, band, number)
+            found, owner = _band_signatures(elements[inside], sizes[rows], rows, band, number)
             signatures.append(found)
             owners.append(owner)
-            spare[rows] = np.minimum(spare[rows], left)
-    if not signatures:
-        return sizes, spare, np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    return sizes, spare, np.concatenate(signatures), np.concatenate(owners)
+    return np.concatenate(signatures), np.concatenate(owners)
 
 
 def indexed(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
@@ -151,23 +147,80 @@ def indexed(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                _, _, signatures, owner = document_signatures(part.column("text"), n, similarity)
+                signatures, owner = document_signatures(part.column("text"), n, similarity)
                 columns = [part.column("doc_id").take(pa.array(owner)), pa.array(signatures.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, signature long")
 
 
-def set_sizes(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
-    """``doc_id, size, spare``: the number of n-grams and of spare segments of every document."""
+def _set_names(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One hash for each whole set."""
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(elements), dtype=np.uint64)])
+    return mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
+
+
+def set_sizes(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, size, version``: the number of n-grams of every document, and a hash of them all."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sizes, spare, _, _ = document_signatures(part.column("text"), n, similarity)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), pa.array(spare, pa.int32())], ["doc_id", "size", "spare"])
+                elements, offsets = ngram_sets(part.column("text"), n)
+                columns = [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_names(elements, offsets))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "version"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, version long")
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, spare int")
+
+def set_elements(texts: DataFrame, n: int) -> DataFrame:
+    """``doc_id, version, size, element`` of every n-gram of every document."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                elements, offsets = ngram_sets(part.column("text"), n)
+                sizes = np.diff(offsets)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(_set_names(elements, offsets)[row]), pa.array(sizes[row])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(elements.view(np.int64))], ["doc_id", "version", "size", "element"])
+
+    return texts.select("doc_id", "text").mapInArrow(rows, "doc_id long, version long, size long, element long")
+
+
+def pairs_by_rare_elements(texts: DataFrame, component_of: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
+    """``u, v``: documents of different components that share one of their rarest n-grams.
+
+    ``component_of`` has ``doc_id, component`` for the documents to pair.  With
+    ``s = a / b``, sets of sizes ``x >= y`` share at least ``s * x`` and
+    ``2 * s / (1 + s) * y`` elements if they are similar.  Whatever the order of
+    elements, they then have a common one among the first ``x - s * x + 1`` of the
+    larger and the first ``y - 2 * s / (1 + s) * y + 1`` of the smaller set.
+    """
+    a, b = similarity
+    elements = stored(set_elements(texts.dropDuplicates(["doc_id", "text"]), n), "open-elements")
+    frequent = elements.groupBy("element").agg(F.count("*").alias("frequency"))
+    rarest = Window.partitionBy("doc_id", "version").orderBy("frequency", "element")
+    size = F.col("size")
+    first = (
+        elements.join(frequent, "element")
+        .withColumn("place", F.row_number().over(rarest))
+        .where((F.col("frequency") > 1) & (F.col("place") <= size - F.ceil(size * a / b - 1e-6) + 1))
+        .withColumn("early", F.col("place") <= size - F.ceil(size * (2 * a) / (a + b) - 1e-6) + 1)
+        .join(component_of, "doc_id")
+        .select("doc_id", "element", "size", "early", "component")
+    )
+    first = stored(first, "rarest-elements")
+    # Of two documents in different components, one is outside the element's largest component.
+    members = first.groupBy("element", "component").agg(F.count("*").alias("members"))
+    largest = members.groupBy("element").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    one = first.join(largest, "element").where("component <> largest").alias("x")
+    other = first.alias("y")
+    may_be_similar = ((F.col("x.size") >= F.col("y.size")) & F.col("y.early") & (F.col("x.size") * a <= F.col("y.size") * b)) | (
+        (F.col("y.size") >= F.col("x.size")) & F.col("x.early") & (F.col("y.size") * a <= F.col("x.size") * b)
+    )
+    met = one.join(other, (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component")) & may_be_similar)
+    return met.select(F.greatest("x.doc_id", "y.doc_id").alias("u"), F.least("x.doc_id", "y.doc_id").alias("v")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
@@ -199,8 +252,7 @@ def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) ->
     words or without id are linked with nothing; rows that repeat an id count
     as one document, so their texts' links are joined.
     """
-    a, b = similarity
-    sizes = stored(set_sizes(docs, n, similarity), "ngram-set-sizes")
+    sizes = stored(set_sizes(docs, n), "ngram-set-sizes")
     rows = indexed(docs.where("doc_id is not null"), n, similarity)
     together = Window.partitionBy("signature")
     shared = stored(
@@ -216,16 +268,12 @@ def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) ->
     grouped = components(links)
 
     placed = shared.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    crowd = placed.groupBy("signature").agg(F.count_distinct("component").alias("crowd")).where("crowd > 1")
-    limits = sizes.groupBy("doc_id").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("spare").alias("spare"))
-    open_rows = placed.drop("first").join(crowd, "signature").join(limits, "doc_id")
-    costly = open_rows.where(F.col("crowd") > CROWDED).groupBy("doc_id").agg(F.count("*").alias("costly"))
-    # A document can do without its costly subsets if it has spare segments for them all.
-    allocated = open_rows.join(costly, "doc_id", "left").where((F.col("crowd") <= CROWDED) | (F.col("costly") > F.col("spare")))
-    one, other = allocated.alias("x"), allocated.alias("y")
-    fits = (F.col("x.least") * a <= F.col("y.most") * b) & (F.col("y.least") * a <= F.col("x.most") * b)
-    across = one.join(other, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & fits)
-    rest = stored(across.select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v")).distinct(), "remaining-pairs")
+    crossed = placed.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    still_open = placed.join(crossed, "signature", "left_semi").select("doc_id", "component").distinct()
+    # Of equal sets in one component, one stands for all.
+    alike = still_open.join(sizes, "doc_id").groupBy("component", "version").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(alike.select("doc_id", "component").distinct(), "open-documents")
+    rest = stored(pairs_by_rare_elements(texts.join(chosen, "doc_id", "left_semi"), chosen, n, similarity), "remaining-pairs")
     more = stored(verified(rest, texts, n, similarity), "further-links")
     final = components(links.unionAll(more)).withColumnRenamed("node", "doc_id") if more.head(1) else grouped.withColumnRenamed("node", "doc_id")
     return sizes.join(final, "doc_id", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -9,6 +9,7 @@ import pytest
 
 from nextcart.llm import jaccard
 from nextcart.llm.components import components
+from nextcart.llm.text_arrays import SLICE_ROWS
 
 
 def _plain(rows, n, a, b):
@@ -32,9 +33,8 @@ def _plain(rows, n, a, b):
     return {i: (i, len(sets[i]), find(i)) for i in ids}
 
 
-@pytest.mark.parametrize(("n", "a", "crowded"), [(4, 85, 8), (5, 80, 1)])
-def test_equals_all_pairs(spark, monkeypatch, n, a, crowded):
-    monkeypatch.setattr(jaccard, "CROWDED", crowded)
+@pytest.mark.parametrize(("n", "a"), [(4, 85), (5, 80)])
+def test_equals_all_pairs(spark, n, a):
     rng = random.Random(n)
     line = " ".join(f"common{k}" for k in range(14))
     rows = [(0, None), (1, ""), (2, "One"), (3, "one"), (4, "a b c"), (5, "A b  c"), (6, "a b")]
@@ -68,10 +68,25 @@ def test_every_similar_pair_shares_a_subset():
         while 100 * (size - swaps - 1) >= 85 * (size + swaps + 1):
             other[swaps] = f"b{rng.randrange(10**9)}"
             swaps += 1
-        _, _, signatures, owner = jaccard.document_signatures(jaccard.pa.array([" ".join(one), " ".join(other)]), 1, (85, 100))
+        signatures, owner = jaccard.document_signatures(jaccard.pa.array([" ".join(one), " ".join(other)]), 1, (85, 100))
         assert set(signatures[owner == 0]) & set(signatures[owner == 1]), size
 
 
+def test_texts_around_a_standard_passage_are_not_paired(spark):
+    """Sixty unlinked texts share most of their n-grams; only the two that are similar are compared."""
+    core = " ".join(f"core{k}" for k in range(60))
+    rows = [(i, f"{core} " + " ".join(f"own{i}x{k}" for k in range(8))) for i in range(60)]
+    rows.append((60, rows[5][1] + " more"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = docs.select("doc_id", jaccard.F.col("doc_id").alias("component"))
+    assert [tuple(r) for r in jaccard.pairs_by_rare_elements(docs, alone, 4, (85, 100)).collect()] == [(60, 5)]
+
+
+def test_sets_of_a_full_slice():
+    _, offsets = jaccard.ngram_sets(jaccard.pa.array(["one two three"] * SLICE_ROWS), 2)
+    assert offsets.tolist() == list(range(0, 2 * SLICE_ROWS + 1, 2))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "u long, v long")).collect()}
