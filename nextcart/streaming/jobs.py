@@ -35,7 +35,7 @@ from nextcart.operators.samples import catalogue_ids, order_keys
 from nextcart.sources import ingest as G
 from nextcart.sources.tables import LINES_SCHEMA, ORDERS_SCHEMA
 from nextcart.streaming.tables import read_latest, upsert_batch
-from nextcart.workspace import ensure_table
+from nextcart.workspace import write_attempt
 
 #: Default trigger: process everything available now, in bounded batches, then stop.
 AVAILABLE_NOW = {"availableNow": True}
@@ -231,15 +231,17 @@ def start_user_history_sets(
 ) -> StreamingQuery:
     """Each user's set of catalogue products bought, upserted per batch into ``<out>/sets``.
 
-    ``orders`` and ``products`` are static.  Their keys (order to user, and
-    catalogue ids) are written once under ``out`` and read from there, so a
+    ``orders`` and ``products`` are static while the query runs.  Each start
+    writes their keys (order to user, and catalogue ids) anew under ``out``, so
+    a resumed query knows the orders and products that came since, and a
     micro-batch joins against a stored table instead of re-deduplicating the
-    raw feeds.  A line counts when its product is present, its order is
+    raw feeds.  Orders must be there when a query that reads their lines
+    starts.  A line counts when its product is present, its order is
     known and its product is catalogued; the set per user is the streaming
     aggregation's state, so repeated lines change nothing.
     """
-    keys_path = ensure_table(spark, f"{out}/static/order_users", lambda: order_keys(orders).select("order_id", "user_id"))
-    catalogue_path = ensure_table(spark, f"{out}/static/catalogue", lambda: catalogue_ids(products))
+    keys_path = write_attempt(order_keys(orders).select("order_id", "user_id"), f"{out}/static/order_users")
+    catalogue_path = write_attempt(catalogue_ids(products), f"{out}/static/catalogue")
     order_users = spark.read.parquet(keys_path)
     catalogue = spark.read.parquet(catalogue_path)
     lines = read_stream(spark, prior_source, LINES_SCHEMA, max_files_per_trigger)

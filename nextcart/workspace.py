@@ -17,6 +17,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -60,23 +61,20 @@ def committed(spark: SparkSession, table_path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the listed inputs' sizes and modification times.
+    """A short digest of the path, length and time of every file of the listed inputs.
 
     Restartable jobs key their folders by it, so a rerun over unchanged
     inputs resumes, while changed inputs start a fresh run.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for p in sorted(paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
+        if not path_exists(spark, p):
             parts.append(f"{p}:absent")
             continue
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+        # Only the listing is read: the files' content is not selected.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts.append(f"{p}:{files.agg(F.count('*'), F.sum(one)).first()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -91,12 +89,13 @@ def restartable_folder(spark: SparkSession, job: str, key: str, base: str | None
     return f"{root}/nextcart/{job}/{digest}"
 
 
-def committed_attempt(spark: SparkSession, table_path: str) -> str | None:
+def committed_attempt(spark: SparkSession, table_path: str, last_part: str = "") -> str | None:
     """The first fully written attempt folder under ``table_path``, if any.
 
     Restartable jobs write each table into a fresh ``attempt-<id>`` folder
     below its path, so an attempt cut short by a stop is never overwritten
-    or removed; it simply has no commit marker and is passed over.
+    or removed; it simply has no commit marker and is passed over.  Where an
+    attempt holds several tables, ``last_part`` names the one written last.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_path)
@@ -108,7 +107,7 @@ def committed_attempt(spark: SparkSession, table_path: str) -> str | None:
     )
     for name in names:
         candidate = f"{table_path.rstrip('/')}/{name}"
-        if committed(spark, candidate):
+        if committed(spark, f"{candidate}/{last_part}"):
             return candidate
     return None
 

@@ -102,6 +102,21 @@ def test_user_sets_stream_restarts_to_history_sets(spark, scratch, data_root):
     assert_same(final, duck(odd), samples.HISTORY_SETS_SQL)
 
 
+def test_user_sets_stream_learns_orders_that_came_between_runs(spark, scratch, data_root):
+    odd = os.path.join(data_root, "odd")
+    base = os.path.join(scratch, "growing-sets-stream")
+    files = _cut(os.path.join(odd, "order_lines_prior.parquet"), os.path.join(base, "cut"), 2)
+    feed, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    orders = read_table(spark, odd, "basket_orders")
+    products = read_table(spark, odd, "products")
+    _arrive(files[:1], feed)
+    known = orders.join(spark.read.parquet(files[0]), "order_id", "left_semi")
+    J.user_history_sets_job(spark, feed, known, products, out)
+    _arrive(files[1:], feed)
+    final = J.user_history_sets_job(spark, feed, orders, products, out)
+    assert_same(final, duck(odd), samples.HISTORY_SETS_SQL)
+
+
 def test_upsert_batch_is_idempotent(spark, scratch):
     root = os.path.join(scratch, "upsert-table")
     b0 = spark.createDataFrame([(1, 5), (2, 7)], "product_id bigint, purchases bigint")

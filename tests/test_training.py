@@ -20,7 +20,8 @@ from nextcart.operators import ranking as R
 from nextcart.operators import training as TR
 from nextcart.plans import training
 from nextcart.plans.labelling import samples_frame
-from nextcart.sources.model_store import load_model, save_model
+from nextcart.sources.model_store import load_model, save_model, saved_attempt
+from nextcart.workspace import input_fingerprint
 
 
 def _hashed(side: str, ident: int, j: int) -> float:
@@ -124,6 +125,29 @@ def test_load_model_rejects_wrong_factor_length(spark, scratch):
         load_model(spark, path)
 
 
+def test_only_whole_models_are_found_again(spark, scratch):
+    params = spark.createDataFrame([("user", 1, 0.1, [0.1]), ("global", 0, 0.0, [])], "side string, id bigint, bias double, factors array<double>")
+    models = os.path.join(scratch, "models")
+    params.write.partitionBy("side").parquet(os.path.join(models, "attempt-0", "parameters"))
+    assert saved_attempt(spark, models) is None
+    whole = save_model(params, os.path.join(models, "attempt-1"), k=1, seed=42)
+    assert saved_attempt(spark, models) == whole
+
+
+def test_fingerprint_sees_a_file_rewritten_at_the_same_length(spark, scratch):
+    folder = os.path.join(scratch, "fingerprint")
+    os.makedirs(folder)
+    path = os.path.join(folder, "part-0.parquet")
+    marks = []
+    for content, time in ((b"abc", 1000), (b"abc", 1000), (b"abd", 2000)):
+        with open(path, "wb") as file:
+            file.write(content)
+        os.utime(path, (time, time))
+        os.utime(folder, (5, 5))
+        marks.append(input_fingerprint(spark, [folder, path]))
+    assert marks[0] == marks[1] != marks[2]
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
     return training.fit_model(spark, sf001)
