@@ -32,6 +32,7 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 NNLS_STEPS = 400
+ENCODED_BYTES = 1 << 20  # text encoded at once, which bounds a task's memory
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition.value)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, ENCODED_BYTES):
                 ids, offsets = encoder.encode(part.column(text))
                 sizes = np.diff(offsets) + 1
                 ids = np.insert(ids, offsets[1:], END_OF_TEXT).astype("<u4")

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from nextcart.llm.text_arrays import RangeHash, text_bytes
 
 MAX_KNOWN_WORDS = 3_000_000
+WORDS_AT_ONCE = 4096
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -50,7 +51,11 @@ class TextEncoder:
         self._ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer's result objects are far larger than their ids, so only a few exist at a time.
+        encoded = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            batch = self._tokenizer.encode_batch_fast(words[start : start + WORDS_AT_ONCE], add_special_tokens=False)
+            encoded.extend(e.ids for e in batch)
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(sizes.sum()))
         at = np.searchsorted(self._hashes, hashes)
