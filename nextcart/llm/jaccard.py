@@ -24,8 +24,10 @@ links give first components.  Only subsets that different components share are
 still open.  Thousands of documents can have such a subset in common without any
 link, such as short texts around one standard passage.  So two open documents are
 compared only if they also share one of their rarest n-grams: similar sets that
-agreed in none of those would have too many elements to differ in.  Every
-comparison is exact.
+agreed in none of those would have too many elements to differ in.  Around a text
+with thousands of copies, some too far from each other to be linked, even these
+are many.  They are described by what they differ in from one reference, and
+compared only if they share a rare difference.  Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ from nextcart.llm.text_arrays import mix, ngram_hashes, run_starts, slices, spli
 
 DELETION_SIZE = 40
 BAND_GROWTH = 1.5
+PAIRED_AT_ONCE = 32  # open documents with a rare n-gram in common; more are compared by a reference
 
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = (1 << 52) - 1
@@ -189,38 +192,139 @@ def set_elements(texts: DataFrame, n: int) -> DataFrame:
 
 
 def pairs_by_rare_elements(texts: DataFrame, component_of: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
-    """``u, v``: documents of different components that share one of their rarest n-grams.
+    """``u, v``: documents of different components that may be similar, by their rarest n-grams.
 
     ``component_of`` has ``doc_id, component`` for the documents to pair.  With
     ``s = a / b``, sets of sizes ``x >= y`` share at least ``s * x`` and
     ``2 * s / (1 + s) * y`` elements if they are similar.  Whatever the order of
     elements, they then have a common one among the first ``x - s * x + 1`` of the
     larger and the first ``y - 2 * s / (1 + s) * y + 1`` of the smaller set.
+    Documents that meet at an element with few others are paired at once, the
+    rest by what they differ in from a reference.
     """
     a, b = similarity
-    elements = stored(set_elements(texts.dropDuplicates(["doc_id", "text"]), n), "open-elements")
-    frequent = elements.groupBy("element").agg(F.count("*").alias("frequency"))
-    rarest = Window.partitionBy("doc_id", "version").orderBy("frequency", "element")
+    elements = set_elements(texts, n)
+    frequent = elements.groupBy("element").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    # Elements that occur once are the rarest, so places are counted from the other end.
+    commonest = Window.partitionBy("doc_id", "version").orderBy(F.desc("frequency"), F.desc("element"))
     size = F.col("size")
     first = (
         elements.join(frequent, "element")
-        .withColumn("place", F.row_number().over(rarest))
-        .where((F.col("frequency") > 1) & (F.col("place") <= size - F.ceil(size * a / b - 1e-6) + 1))
+        .withColumn("place", size - F.dense_rank().over(commonest) + 1)
+        .where(F.col("place") <= size - F.ceil(size * a / b - 1e-6) + 1)
         .withColumn("early", F.col("place") <= size - F.ceil(size * (2 * a) / (a + b) - 1e-6) + 1)
         .join(component_of, "doc_id")
         .select("doc_id", "element", "size", "early", "component")
     )
     first = stored(first, "rarest-elements")
-    # Of two documents in different components, one is outside the element's largest component.
-    members = first.groupBy("element", "component").agg(F.count("*").alias("members"))
-    largest = members.groupBy("element").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    one = first.join(largest, "element").where("component <> largest").alias("x")
-    other = first.alias("y")
+    groups = first.groupBy("element").agg(
+        F.count("*").alias("members"), F.min("component").alias("_low"), F.max("component").alias("_high"), F.min("doc_id").alias("reference")
+    )
+    groups = stored(groups.where("_low < _high").select("element", "members", "reference"), "shared-rare-elements")
+    few = first.join(groups.where(F.col("members") <= PAIRED_AT_ONCE), "element", "left_semi")
     may_be_similar = ((F.col("x.size") >= F.col("y.size")) & F.col("y.early") & (F.col("x.size") * a <= F.col("y.size") * b)) | (
         (F.col("y.size") >= F.col("x.size")) & F.col("x.early") & (F.col("y.size") * a <= F.col("x.size") * b)
     )
-    met = one.join(other, (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component")) & may_be_similar)
-    return met.select(F.greatest("x.doc_id", "y.doc_id").alias("u"), F.least("x.doc_id", "y.doc_id").alias("v")).distinct()
+    apart = (F.col("x.doc_id") > F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    met = few.alias("x").join(few.alias("y"), (F.col("x.element") == F.col("y.element")) & apart & may_be_similar)
+    many = first.join(groups.where(F.col("members") > PAIRED_AT_ONCE), "element").select("doc_id", "reference").distinct()
+    by_reference = pairs_by_reference(stored(many, "references"), texts, component_of, n, similarity)
+    return met.select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v")).unionAll(by_reference).distinct()
+
+
+def pairs_by_reference(references: DataFrame, texts: DataFrame, component_of: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
+    """``u, v``: documents with a common reference document that may be similar, without comparing all of them.
+
+    ``references`` has ``doc_id, reference``.  Each set is described by its
+    difference, the elements that only it or only the reference has.  Two sets
+    differ in as many elements as their differences do, which similar sets of
+    sizes ``x`` and ``y`` do in at most ``t * (x + y)``, with ``t = (b - a) / (a + b)``.
+
+    * If two differences together have no more elements than that, both sets are
+      similar to the reference, and their links to it join them.
+    * Otherwise they have at least half the excess in common.  So they share one
+      of their rarest elements, and at least one set is not similar to the
+      reference.  What many copies of a text have in common is in no difference.
+    """
+    a, b = similarity
+    t = (b - a) / (a + b)
+    rows = stored(differences(references, texts, n, similarity), "reference-differences")
+    near = rows.where("element is null and doc_id <> reference")
+    to_reference = near.select(F.greatest("doc_id", "reference").alias("u"), F.least("doc_id", "reference").alias("v"))
+
+    frequent = rows.where("element is not null").groupBy("base", "element").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    commonest = Window.partitionBy("base", "doc_id", "version").orderBy(F.desc("frequency"), F.desc("element"))
+    placed = (
+        rows.join(frequent, ["base", "element"])
+        .withColumn("place", F.col("differ") - F.dense_rank().over(commonest) + 1)
+        # Similar sets differ in at most (b - a) / a of either one's size.
+        .where(F.col("place") <= F.col("size") * (b - a) / a + 1 + 1e-6)
+        # The bound for partners that are not similar to the reference.
+        .withColumn("early", F.col("place") <= (F.col("differ") + t * (F.col("size") - F.col("base_size"))) / 2 + 1 + 1e-6)
+        .where("early or not near")
+        .join(component_of, "doc_id")
+        .select("base", "element", "doc_id", "component", "size", "differ", "place", "near", "early")
+    )
+    placed = stored(placed, "rare-differences")
+    x, y = placed.where("not near").alias("x"), placed.where("early").alias("y")
+    common = F.greatest(F.lit(1), F.ceil((F.col("x.differ") + F.col("y.differ") - t * (F.col("x.size") + F.col("y.size"))) / 2 - 1e-6))
+    met = x.join(
+        y,
+        (F.col("x.base") == F.col("y.base"))
+        & (F.col("x.element") == F.col("y.element"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.col("y.near") | (F.col("x.early") & (F.col("x.doc_id") > F.col("y.doc_id"))))
+        & (F.col("x.place") + common <= F.col("x.differ") + 1)
+        & (F.col("y.place") + common <= F.col("y.differ") + 1),
+    )
+    return met.select(F.greatest("x.doc_id", "y.doc_id").alias("u"), F.least("x.doc_id", "y.doc_id").alias("v")).unionAll(to_reference)
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    left = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u"))
+    right = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v"))
+    return pairs.join(left, "u").join(right, "v").select("u", "v", "text_u", "text_v")
+
+
+def _pair_sets(batches: Iterator[pa.RecordBatch], n: int):
+    """Slices of text pairs, with the n-gram sets of both sides and their elements marked with the row."""
+    for batch in batches:
+        for half in slices(batch, "text_u"):
+            for part in slices(half, "text_v"):
+                sets = [ngram_sets(part.column(c), n) for c in ("text_u", "text_v")]
+                keys = [e | (np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(o)) << _HASH_BITS) for e, o in sets]
+                yield part, sets, keys
+
+
+def differences(references: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
+    """The elements that only a document or only its reference has, one a row.
+
+    ``version`` and ``base`` name the document's and the reference's set,
+    ``size`` and ``base_size`` are their sizes, ``differ`` counts the
+    difference, and ``near`` says whether the two are similar.  Similar ones
+    have one more row, without element.
+    """
+    a, b = similarity
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets, keys in _pair_sets(batches, n):
+            only = np.setxor1d(*keys, assume_unique=True)
+            row = (only >> _HASH_BITS).astype(np.int64)
+            differ = np.bincount(row, minlength=len(part))
+            size, base_size = (np.diff(offsets) for _, offsets in sets)
+            near = (a + b) * differ <= (b - a) * (size + base_size)
+            similar = np.flatnonzero(near)
+            element = np.concatenate([(only & np.uint64(_HASH_MASK)).view(np.int64), np.zeros(len(similar), dtype=np.int64)])
+            missing = np.arange(len(element)) >= len(only)
+            row = np.concatenate([row, similar])
+            names = [_set_names(*one) for one in sets]
+            columns = [part.column("u").take(pa.array(row)), part.column("v").take(pa.array(row)), pa.array(element, mask=missing)]
+            columns += [pa.array(values[row]) for values in (*names, size, base_size, differ, near)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "reference", "element", "version", "base", "size", "base_size", "differ", "near"])
+
+    pairs = references.select(F.col("doc_id").alias("u"), F.col("reference").alias("v"))
+    schema = "doc_id long, reference long, element long, version long, base long, size long, base_size long, differ long, near boolean"
+    return _with_texts(pairs, texts).mapInArrow(rows, schema)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
@@ -228,19 +332,13 @@ def verified(pairs: DataFrame, texts: DataFrame, n: int, similarity: tuple[int,
     a, b = similarity
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for half in slices(batch, "text_u"):
-                for part in slices(half, "text_v"):
-                    sets = [ngram_sets(part.column(c), n) for c in ("text_u", "text_v")]
-                    keys = [e | (np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(o)) << _HASH_BITS) for e, o in sets]
-                    common = np.intersect1d(*keys, assume_unique=True) >> _HASH_BITS
-                    both = np.bincount(common.astype(np.int64), minlength=len(part))
-                    union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - both
-                    yield part.select(["u", "v"]).filter(pa.array((b * both >= a * union) & (both > 0)))
+        for part, sets, keys in _pair_sets(batches, n):
+            common = np.intersect1d(*keys, assume_unique=True) >> _HASH_BITS
+            both = np.bincount(common.astype(np.int64), minlength=len(part))
+            union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - both
+            yield part.select(["u", "v"]).filter(pa.array((b * both >= a * union) & (both > 0)))
 
-    left = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u"))
-    right = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v"))
-    return pairs.select("u", "v").join(left, "u").join(right, "v").select("u", "v", "text_u", "text_v").mapInArrow(check, "u long, v long")
+    return _with_texts(pairs.select("u", "v"), texts).mapInArrow(check, "u long, v long")
 
 
 def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:

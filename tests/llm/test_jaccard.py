@@ -57,6 +57,44 @@ def test_equals_all_pairs(spark, n, a):
     assert kept == {w[2] for w in want.values()}
 
 
+@pytest.mark.parametrize("at_once", [0, 32])
+def test_copies_on_both_sides_of_the_limit(spark, monkeypatch, at_once):
+    """Copies of one text with few to many edits, some in chains, so that links run past the reference."""
+    monkeypatch.setattr(jaccard, "PAIRED_AT_ONCE", at_once)
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for _ in range(160):
+        copy = list(rng.choice(rows)[1].split()) if rows and rng.random() < 0.4 else list(base)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = [f"x{rng.randrange(60)}"]
+        rows.append((len(rows), " ".join(copy)))
+    rows += [(500 + i, text) for i, text in rows[:20]] + [(3, rows[3][1])]
+    got = {r[0]: tuple(r) for r in jaccard.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, (85, 100)).collect()}
+    want = _plain(rows, 4, 85, 100)
+    assert got == want
+    assert 5 < len({w[2] for w in want.values()}) < 150
+
+
+def test_reference_pairs_are_complete_without_components(spark):
+    """All links between copies are found from their differences alone, and far fewer pairs than there are."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(150):
+        copy = [f"w{k}" for k in range(150)]
+        for _ in range(rng.randint(1, 9)):
+            copy[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = docs.select("doc_id", jaccard.F.col("doc_id").alias("component"))
+    pairs = jaccard.pairs_by_reference(docs.select("doc_id", jaccard.F.lit(0).cast("long").alias("reference")), docs, alone, 4, (85, 100)).distinct()
+    found = components(jaccard.verified(pairs, docs, 4, (85, 100))).collect()
+    want = {i: w[2] for i, w in _plain(rows, 4, 85, 100).items()}
+    assert {i: i for i in want} | {r["node"]: r["component"] for r in found} == want
+    assert pairs.count() < 150 * 149 / 2 / 5
+
+
 def test_every_similar_pair_shares_a_subset():
     """The index alone, on sets made to differ as much as the similarity allows."""
     rng = random.Random(3)
