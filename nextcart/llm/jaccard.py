@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from nextcart.llm.components import components
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import mix, ngram_hashes, run_starts, slices, split_words
+from nextcart.llm.text_arrays import SLICE_ROWS, mix, ngram_hashes, run_starts, slices, split_words
 
 DELETION_SIZE = 40
 BAND_GROWTH = 1.5
@@ -126,9 +126,8 @@ def _band_signatures(elements: np.ndarray, sizes: np.ndarray, rows: np.ndarray,
     return signature[keep], rows[at[keep] // band.segments]
 
 
-def document_signatures(texts: pa.Array, n: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``(signature, row)`` pairs of all texts."""
-    elements, offsets = ngram_sets(texts, n)
+def document_signatures(elements: np.ndarray, offsets: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``(signature, row)`` pairs of all sets, given as by ``ngram_sets``."""
     sizes = np.diff(offsets)
     a, b = similarity
     bands = size_bands(similarity, 1 << max(8, int(sizes.max(initial=1)).bit_length()))
@@ -145,16 +144,28 @@ def document_signatures(texts: pa.Array, n: int, similarity: tuple[int, int]) ->
 
 
 def indexed(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
-    """``doc_id, signature`` of every subset by which a document is found."""
+    """``doc_id, signature, size`` of every subset by which a document is found, and of its whole set.
+
+    Only the row of the whole set has a ``size``.  Every document has that row,
+    also one without id or words, whose signature then means nothing.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                signatures, owner = document_signatures(part.column("text"), n, similarity)
-                columns = [part.column("doc_id").take(pa.array(owner)), pa.array(signatures.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature"])
+                elements, offsets = ngram_sets(part.column("text"), n)
+                sizes, ids = np.diff(offsets), part.column("doc_id")
+                signatures, owner = document_signatures(elements, offsets, similarity)
+                named = ids.is_valid().to_numpy(zero_copy_only=False)
+                signatures, owner = signatures[named[owner]], owner[named[owner]]
+                # Sets without partners are spread by their place and id, not gathered under one signature.
+                alone = mix(ids.fill_null(0).to_numpy().astype(np.uint64) * np.uint64(SLICE_ROWS) + np.arange(len(ids), dtype=np.uint64))
+                whole = np.where((sizes > 0) & named, _set_names(elements, offsets), alone.view(np.int64))
+                size = np.concatenate([np.zeros(len(owner), dtype=np.int64), sizes])
+                columns = [ids.take(pa.array(np.concatenate([owner, np.arange(len(ids))]))), pa.array(np.concatenate([signatures.view(np.int64), whole]))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(size, mask=np.arange(len(size)) < len(owner))], ["doc_id", "signature", "size"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, signature long")
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, signature long, size long")
 
 
 def _set_names(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -163,19 +174,6 @@ def _set_names(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
 
 
-def set_sizes(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, size, version``: the number of n-grams of every document, and a hash of them all."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                elements, offsets = ngram_sets(part.column("text"), n)
-                columns = [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_names(elements, offsets))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "version"])
-
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, version long")
-
-
 def set_elements(texts: DataFrame, n: int) -> DataFrame:
     """``doc_id, version, size, element`` of every n-gram of every document."""
 
@@ -350,13 +348,12 @@ def similar_components(docs: DataFrame, n: int, similarity: tuple[int, int]) ->
     words or without id are linked with nothing; rows that repeat an id count
     as one document, so their texts' links are joined.
     """
-    sizes = stored(set_sizes(docs, n), "ngram-set-sizes")
-    rows = indexed(docs.where("doc_id is not null"), n, similarity)
     together = Window.partitionBy("signature")
-    shared = stored(
-        rows.withColumn("first", F.min("doc_id").over(together)).withColumn("_last", F.max("doc_id").over(together)).where("first < _last").drop("_last"),
-        "shared-subsets",
-    )
+    rows = indexed(docs, n, similarity).withColumn("first", F.min("doc_id").over(together)).withColumn("_last", F.max("doc_id").over(together))
+    met = (F.col("first") < F.col("_last")) & F.coalesce(F.col("size") > 0, F.lit(True)) & F.col("doc_id").isNotNull()
+    index = stored(rows.withColumn("shared", F.coalesce(met, F.lit(False))).where("shared or size is not null").drop("_last"), "shared-subsets")
+    sizes = index.where("size is not null").select("doc_id", "size", F.col("signature").alias("version"))
+    shared = index.where("shared").select("doc_id", "signature", "first")
     texts = stored(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
 
     met = shared.where("first < doc_id").groupBy("doc_id", "first").count()

@@ -106,7 +106,7 @@ def test_every_similar_pair_shares_a_subset():
         while 100 * (size - swaps - 1) >= 85 * (size + swaps + 1):
             other[swaps] = f"b{rng.randrange(10**9)}"
             swaps += 1
-        signatures, owner = jaccard.document_signatures(jaccard.pa.array([" ".join(one), " ".join(other)]), 1, (85, 100))
+        signatures, owner = jaccard.document_signatures(*jaccard.ngram_sets(jaccard.pa.array([" ".join(one), " ".join(other)]), 1), (85, 100))
         assert set(signatures[owner == 0]) & set(signatures[owner == 1]), size
 
 
@@ -131,5 +131,11 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(41)}, **{k: 100 for k in range(100, 120)}}
 
 
+def test_rows_without_id_or_words_are_kept_alone(spark):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (None, None), (1, "a b c d e"), (2, " "), (3, ""), (4, "a b c d e")]
+    got = jaccard.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, (85, 100)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 2, None)] * 2 + [(None, 0, None), (1, 2, 1), (2, 0, 2), (3, 0, 3), (4, 2, 1)], key=str)
+
+
 def test_empty_table(spark):
     assert jaccard.similar_components(spark.createDataFrame([], "doc_id long, text string"), 4, (85, 100)).count() == 0
