@@ -14,9 +14,10 @@ segments' subsets, and only documents with a common one are compared.
   segments that may differ in one element: their subsets are indexed with
   each one-element deletion too.
 * Each band has ``spare`` segments beyond the pigeonhole, so every document may
-  leave out as many.  They are allocated by cost: left out are subsets of one
-  element or none, which unrelated documents share most.  A document with more of
-  these than spare segments leaves out none, so no link is ever lost.
+  leave out as many.  They are allocated by cost: left out are the subsets of
+  the fewest elements, which unrelated documents share most.  A document leaves
+  out all its subsets up to some size or none of that size, and never more than
+  the spare segments, so no link is ever lost.
 
 Large groups are linked without comparing all pairs.  First each document is
 compared with one partner, the smallest id that it meets most often; verified
@@ -47,6 +48,7 @@ from nextcart.llm.text_arrays import SLICE_ROWS, mix, ngram_hashes, run_starts,
 
 DELETION_SIZE = 40
 BAND_GROWTH = 1.5
+LEFT_OUT_SIZE = 2  # elements of the largest subsets that may be left out
 PAIRED_AT_ONCE = 32  # open documents with a rare n-gram in common; more are compared by a reference
 
 _HASH_BITS = np.uint64(52)
@@ -118,10 +120,14 @@ def _band_signatures(elements: np.ndarray, sizes: np.ndarray, rows: np.ndarray,
     if band.deletions:
         signature = np.concatenate([signature, mix((total[cell] - value) ^ name[cell])])
         at = np.concatenate([at, cell])
-    # One element less in the partner's subset must still leave it something to index.
-    few = count <= (2 if band.deletions else 0)
-    few_of_row = few.reshape(len(rows), band.segments).sum(axis=1) if len(rows) else np.zeros(0, dtype=np.int64)
-    left_out = (count <= (1 if band.deletions else 0)) & np.repeat(few_of_row <= band.spare, band.segments)
+    # The smallest subsets are left out, as long as a row's are no more than the spare segments.
+    # With deletions the partner's equal subset may have one element more or less.
+    margin = int(band.deletions)
+    sizes_of_row = count.reshape(len(rows), band.segments)
+    limit = np.full(len(rows), -1)
+    for size in range(LEFT_OUT_SIZE + 1 - margin):
+        limit[(sizes_of_row <= size + margin).sum(axis=1) <= band.spare] = size
+    left_out = count <= np.repeat(limit, band.segments)
     keep = ~left_out[at]
     return signature[keep], rows[at[keep] // band.segments]
 
