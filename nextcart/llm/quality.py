@@ -33,8 +33,10 @@ GRADES = 3
 STEPS = 150
 LEARNING_RATE = 0.05
 PENALTY = 1e-4
-MIN_EVIDENCE = 6.0  # standard errors by which a feature's share must differ between grades to get a weight
+LEAST_ODDS = 100  # a feature gets a weight only if chance explains it less than once in so many cases,
+CHANCE_FEATURES = 7  # and if about so many at most of those as common get one by chance
 KEEP_ABOVE = 0.5
+LAST_THRESHOLD = -1.0  # at most; a text with nothing against it scores 0, so it is good with a chance of 0.73 or more
 
 REPEATS = 1  # features from here on: the share of words that repeat the one before, in quarters
 
@@ -83,20 +85,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def telling_features(columns: np.ndarray, row: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """True for each feature that is more or less common in some grade than chance explains.
+    """True for each feature that is more common in harmful or in poor documents than chance explains.
 
-    The many features without such evidence would only add noise, most of
-    all to long documents.
+    A feature found in ``n`` documents, a share ``p`` of them in the grade, is
+    so one-sided by chance with a probability of at most ``exp(-n * KL(p, q))``,
+    where ``q`` is the share expected.  This bound holds for few documents too,
+    and the more features are as common, the smaller it has to be.  Features
+    without such evidence would only add noise.
     """
-    n, found = len(grades), np.bincount(columns)
-    spread = found / n * (1 - found / n)
+    found = np.bincount(columns)
     telling = np.zeros(len(found), dtype=bool)
-    for grade in range(GRADES):
-        inside = np.count_nonzero(grades == grade)
-        if 0 < inside < n:
-            here = np.bincount(columns[grades[row] == grade], minlength=len(found))
-            gap = here / inside - (found - here) / (n - inside)
-            telling |= np.abs(gap) > MIN_EVIDENCE * np.sqrt(spread * (1 / inside + 1 / (n - inside)))
+    if not len(found):
+        return telling
+    as_common = np.cumsum(np.bincount(found)[::-1])[::-1][found]
+    for grade in range(GRADES - 1):
+        inside = grades[row] == grade
+        expected = max(inside.mean(), np.mean(grades == grade))  # long documents hold more features
+        if 0 < expected < 1:
+            share = np.bincount(columns[inside], minlength=len(found)) / found
+            with np.errstate(divide="ignore", invalid="ignore"):
+                here = np.where(share > 0, share * np.log(share / expected), 0.0)
+                elsewhere = np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - expected)), 0.0)
+            telling |= (share > expected) & (found * (here + elsewhere) > np.log(LEAST_ODDS + as_common / CHANCE_FEATURES))
     return telling
 
 
@@ -104,9 +114,11 @@ def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, s
     """Fit weights and thresholds by maximum likelihood with Adam over all rows at once.
 
     Grades with more rows do not outweigh the others.  Thresholds are kept in
-    order by fitting the first and the logarithm of the gap to the next.
+    order by fitting the last and the logarithm of the gap to the one before.
     Weights are at most 0: a feature can only count against a document, so a
-    short text is not graded down for what it does not contain.
+    short text is not graded down for what it does not contain.  The last
+    threshold is at most ``LAST_THRESHOLD``: bad documents in which nothing
+    telling was found do not make the model reject every text like them.
     """
     n = len(grades)
     row = np.repeat(np.arange(n), np.diff(offsets))
@@ -116,23 +128,24 @@ def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, s
     names, columns, row = names[telling], (np.cumsum(telling) - 1)[columns[kept]], row[kept]
     share = np.bincount(grades, minlength=GRADES)
     balance = 1 / (np.count_nonzero(share) * np.maximum(share, 1))[grades]
-    values = np.zeros(len(names) + 2)  # the weights, the first threshold, the logarithm of the gap
-    values[-2] = -3.0
+    values = np.zeros(len(names) + 2)  # the weights, the last threshold, the logarithm of the gap
+    values[-2] = LAST_THRESHOLD
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        edges = np.array([-np.inf, values[-2], values[-2] + np.exp(values[-1]), np.inf])
+        edges = np.array([-np.inf, values[-2] - np.exp(values[-1]), values[-2], np.inf])
         scores = np.bincount(row, values[columns], minlength=n)
         upper, lower = _sigmoid(edges[grades + 1] - scores), _sigmoid(edges[grades] - scores)
         chance = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = balance * upper * (1 - upper) / chance, balance * lower * (1 - lower) / chance
         by_edge = np.bincount(grades, d_lower, minlength=GRADES)[1:] - np.bincount(grades, d_upper, minlength=GRADES)[:-1]
         by_weight = np.bincount(columns, (d_upper - d_lower)[row], minlength=len(names)) + PENALTY * values[:-2]
-        gradient = np.concatenate([by_weight, [by_edge.sum(), by_edge[1] * np.exp(values[-1])]])
+        gradient = np.concatenate([by_weight, [by_edge.sum(), -by_edge[0] * np.exp(values[-1])]])
         first += 0.1 * (gradient - first)
         second += 0.001 * (gradient**2 - second)
         values -= LEARNING_RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         values[:-2] = np.minimum(values[:-2], 0.0)
-    return OrdinalModel(names, values[:-2], np.array([values[-2], values[-2] + np.exp(values[-1])]))
+        values[-2] = min(values[-2], LAST_THRESHOLD)
+    return OrdinalModel(names, values[:-2], np.array([values[-2] - np.exp(values[-1]), values[-2]]))
 
 
 def grade_of(quality, toxic):
@@ -164,7 +177,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_per_grade: int
     sample = graded_sample(docs, labels, sample_per_grade)
     table = sample.mapInArrow(hashed, "doc_id long, grade int, features array<long>").toArrow().sort_by("doc_id")
     if not len(table):
-        return OrdinalModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.array([-2.0, -1.0]))
+        return OrdinalModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.array([LAST_THRESHOLD - 1.0, LAST_THRESHOLD]))
     lists = table.column("features").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     return fit_ordinal(

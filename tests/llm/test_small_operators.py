@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nextcart.llm import chat, decontamination, packing, pii, quality, search, sharding
 
 DOCS = "doc_id long, text string, lang string"
@@ -246,6 +247,27 @@ def test_model_without_labels_keeps_documents(spark):
     assert quality.grade_documents(docs, model).first()["good_probability"] >= 0.5
 
 
+@pytest.mark.parametrize("bad", [2, 8])
+def test_few_labels_keep_documents_without_evidence_against_them(spark, bad):
+    rng = random.Random(12)
+    rows = [(i, _words(rng, 60) + (" zzinsult" if i < bad // 2 else ""), "x") for i in range(200)]  # a made-up insult
+    labels = [(i, 1, 1 if i < bad else 0) for i in range(80)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = quality.fit_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r["doc_id"] for r in quality.grade_documents(docs, model).where("good_probability >= 0.5").collect()}
+    assert len(kept & set(range(bad, 200))) >= 0.97 * (200 - bad)
+
+
+def test_stored_documents_with_under_100_labels_pass_the_first_stage(spark, sf001):
+    docs, labels = (quality.read(spark, sf001, name) for name in ("documents", "labels"))
+    assert labels.count() < 100
+    graded = quality.document_grades(spark, sf001)
+    good = graded.join(labels.where("quality = 1 and toxic = 0"), "doc_id")
+    assert good.where("selected").count() >= 0.97 * good.count()
+    kept = corpus_pipeline.keep_good(spark, docs, sf001)
+    assert kept.count() == graded.where("selected").count() < docs.count()
+
+
 # --- benchmark leaks -------------------------------------------------------
 
 
