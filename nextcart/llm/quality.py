@@ -8,7 +8,8 @@ grade and the tail probability of the best grade, by which documents are
 selected.
 
 Features are words, word endings with their punctuation and repeats of the
-word before, each counted once a document.  The model is fitted on at most
+word before.  Each counts by its share of the document's words, so a long text
+is not rejected for a few chance hits.  The model is fitted on at most
 ``sample_per_grade`` labelled documents of each grade, chosen by a hash of
 the id; every document is then scored on its whole text.  A null or empty text
 has no feature and is graded by the thresholds alone.
@@ -38,11 +39,16 @@ CHANCE_FEATURES = 7  # and if about so many at most of those as common get one b
 KEEP_ABOVE = 0.5
 LAST_THRESHOLD = -1.0  # at most; a text with nothing against it scores 0, so it is good with a chance of 0.73 or more
 
+SHORT_WORDS = 25  # a shorter text counts as one of so many words, or a single word could make up all of it
 REPEATS = 1  # features from here on: the share of words that repeat the one before, in quarters
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed features of each text in a row, and the texts' ``n + 1`` offsets in them."""
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashed features of each text in a row, the texts' ``n + 1`` offsets in them, and their shares.
+
+    A share is the percentage of the text's words that have the feature; a
+    quarter of repeats describes all words.
+    """
     words = split_words(texts)
     lowered = split_words(texts, lower=True)
     text = words.text_of
@@ -55,8 +61,11 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     dull = np.flatnonzero(quarter)
     bits = np.uint64(64 - FEATURE_BITS)
     columns = np.concatenate([hashes >> bits, endings >> bits, REPEATS + quarter[dull].astype(np.uint64)]).astype(np.int64)
-    keys = np.unique((np.concatenate([text, text, dull]) << FEATURE_BITS) + columns)
-    return keys & ((1 << FEATURE_BITS) - 1), np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
+    keys, found = np.unique((np.concatenate([text, text, dull]) << FEATURE_BITS) + columns, return_counts=True)
+    features, size = keys & ((1 << FEATURE_BITS) - 1), words.counts[keys >> FEATURE_BITS]
+    found = np.where((features > REPEATS) & (features <= REPEATS + 4), size, found)
+    shares = (100 * found / np.maximum(size, SHORT_WORDS)).astype(np.float32)
+    return features, np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS), shares
 
 
 @dataclass(frozen=True)
@@ -67,12 +76,12 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def scores(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The summed weights of each text's features; a feature without weight counts nothing."""
+    def scores(self, features: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The sum of weight times share over each text's features; a feature without weight counts nothing."""
         if not len(self.features):
             return np.zeros(len(offsets) - 1)
         at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
-        total = np.concatenate([[0.0], np.cumsum(np.where(self.features[at] == features, self.weights[at], 0.0))])
+        total = np.concatenate([[0.0], np.cumsum(np.where(self.features[at] == features, self.weights[at] * shares, 0.0))])
         return total[offsets[1:]] - total[offsets[:-1]]
 
     def above(self, scores: np.ndarray) -> np.ndarray:
@@ -110,7 +119,7 @@ def telling_features(columns: np.ndarray, row: np.ndarray, grades: np.ndarray) -
     return telling
 
 
-def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> OrdinalModel:
+def fit_ordinal(features: np.ndarray, offsets: np.ndarray, shares: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> OrdinalModel:
     """Fit weights and thresholds by maximum likelihood with Adam over all rows at once.
 
     Grades with more rows do not outweigh the others.  Thresholds are kept in
@@ -125,20 +134,20 @@ def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, s
     names, columns = np.unique(features, return_inverse=True)
     telling = telling_features(columns, row, grades)
     kept = telling[columns]
-    names, columns, row = names[telling], (np.cumsum(telling) - 1)[columns[kept]], row[kept]
-    share = np.bincount(grades, minlength=GRADES)
-    balance = 1 / (np.count_nonzero(share) * np.maximum(share, 1))[grades]
+    names, columns, row, shares = names[telling], (np.cumsum(telling) - 1)[columns[kept]], row[kept], shares[kept]
+    rows = np.bincount(grades, minlength=GRADES)
+    balance = 1 / (np.count_nonzero(rows) * np.maximum(rows, 1))[grades]
     values = np.zeros(len(names) + 2)  # the weights, the last threshold, the logarithm of the gap
     values[-2] = LAST_THRESHOLD
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         edges = np.array([-np.inf, values[-2] - np.exp(values[-1]), values[-2], np.inf])
-        scores = np.bincount(row, values[columns], minlength=n)
+        scores = np.bincount(row, values[columns] * shares, minlength=n)
         upper, lower = _sigmoid(edges[grades + 1] - scores), _sigmoid(edges[grades] - scores)
         chance = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = balance * upper * (1 - upper) / chance, balance * lower * (1 - lower) / chance
         by_edge = np.bincount(grades, d_lower, minlength=GRADES)[1:] - np.bincount(grades, d_upper, minlength=GRADES)[:-1]
-        by_weight = np.bincount(columns, (d_upper - d_lower)[row], minlength=len(names)) + PENALTY * values[:-2]
+        by_weight = np.bincount(columns, (d_upper - d_lower)[row] * shares, minlength=len(names)) + PENALTY * values[:-2]
         gradient = np.concatenate([by_weight, [by_edge.sum(), -by_edge[0] * np.exp(values[-1])]])
         first += 0.1 * (gradient - first)
         second += 0.001 * (gradient**2 - second)
@@ -170,18 +179,20 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_per_grade: int
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                features, offsets = text_features(part.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(features, pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("grade"), lists], ["doc_id", "grade", "features"])
+                features, offsets, shares = text_features(part.column("text"))
+                lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)) for values in (features, shares)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("grade"), *lists], ["doc_id", "grade", "features", "shares"])
 
     sample = graded_sample(docs, labels, sample_per_grade)
-    table = sample.mapInArrow(hashed, "doc_id long, grade int, features array<long>").toArrow().sort_by("doc_id")
+    table = sample.mapInArrow(hashed, "doc_id long, grade int, features array<long>, shares array<float>").toArrow().sort_by("doc_id")
     if not len(table):
         return OrdinalModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.array([LAST_THRESHOLD - 1.0, LAST_THRESHOLD]))
     lists = table.column("features").combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
     return fit_ordinal(
-        lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]), table.column("grade").to_numpy().astype(np.int64)
+        lists.flatten().to_numpy().astype(np.int64),
+        np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))]),
+        table.column("shares").combine_chunks().flatten().to_numpy(),
+        table.column("grade").to_numpy().astype(np.int64),
     )
 
 

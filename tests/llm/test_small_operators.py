@@ -268,6 +268,23 @@ def test_stored_documents_with_under_100_labels_pass_the_first_stage(spark, sf00
     assert kept.count() == graded.where("selected").count() < docs.count()
 
 
+def test_long_documents_are_not_rejected_for_single_words(spark):
+    rng = random.Random(13)
+    rows, labels = [], []
+    for i in range(400):
+        words = _words(rng, 100).split()
+        if i % 4 == 0:  # a made-up insult stands for harmful text
+            words[::20] = ["zzinsult"] * 5
+        rows.append((i, " ".join(words), "x"))
+        labels.append((i, 1, int(i % 4 == 0)))
+    long = _words(rng, 20_000).split()
+    rows += [(1000, " ".join([*long, "zzinsult"]), "x"), (1001, " ".join(w for word in long for w in (word, "zzinsult")[: 1 + (len(word) == 6)]), "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = quality.fit_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    good = {r["doc_id"]: r["good_probability"] >= 0.5 for r in quality.grade_documents(docs, model).collect()}
+    assert good[1000] and not good[1001]
+
+
 # --- benchmark leaks -------------------------------------------------------
 
 
