@@ -43,7 +43,19 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,128}(?![A-Za-z0-9_])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,}(?![A-Za-z0-9_])")
+
+# Length of an account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST",
+        26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+        31: "MT SC", 32: "LC",
+    }.items()
+    for country in countries.split()
+}
 
 # Words that make a kind more likely when they stand just before a span.
 _CONTEXT = {
@@ -82,6 +94,26 @@ def _emails(text: str):
             yield start, done
 
 
+def _accounts(text: str):
+    """Bank account numbers, also where capitals or digits follow.
+
+    The pattern runs on into such words.  So the number may end before any
+    space in the match: first where its country's length says, then from the
+    longest to the shortest.
+    """
+    match = _IBAN.search(text)
+    while match:
+        start, found = match.start(), match[0]
+        ends = [len(found), *(i for i in range(len(found) - 1, 0, -1) if found[i] == " ")]
+        sizes = {end: end - found.count(" ", 0, end) for end in ends}
+        ends = [end for end in ends if sizes[end] >= 15]
+        ends.sort(key=lambda end: sizes[end] != _IBAN_LENGTHS.get(found[:2]))
+        valid = next((end for end in ends if mod97_valid(found[:end])), None)
+        if valid:
+            yield start, start + valid
+        match = _IBAN.search(text, start + (valid or 4))
+
+
 def _digit_spans(text: str):
     for m in _IP.finditer(text):
         parts = [p.lstrip("0") for p in m[0].split(".")]
@@ -95,9 +127,8 @@ def _digit_spans(text: str):
     for m in _PHONE.finditer(text):
         if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if mod97_valid(m[0]):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _SECRET.finditer(text):
         if sum(c.isdigit() for c in m[0]) >= 4 and not m[0].isdigit():
             yield "secret", m.start(), m.end()

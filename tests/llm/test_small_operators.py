@@ -60,6 +60,20 @@ def test_checked_and_contextual_kinds():
     assert pii.find_spans(f"commit {key}") == []
 
 
+def test_account_numbers_end_where_other_words_follow():
+    # Made-up account numbers with valid checks.
+    for account in ("GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        for before in ("", "REF AB12 ", "AB12 CD34 "):
+            for after in ("", " BIC ABCDGB2L", " USD 500", " 7", " 1234 5678 9012 3456", " Bic", "."):
+                spans = [s[1:3] for s in pii.find_spans(before + account + after) if s[0] == "iban"]
+                assert spans == [(len(before), len(before) + len(account))], before + account + after
+
+
+def test_long_secrets_are_found():
+    key = "0f3a" * 100  # made up
+    assert [s[:3] for s in pii.find_spans(f'token = "{key}"')] == [("secret", 9, 409)]
+
+
 def test_long_runs_take_linear_time():
     assert pii.find_spans("a" * 2_000_000 + "@") == []
     assert pii.find_spans("1" * 300_000) == []
