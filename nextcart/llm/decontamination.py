@@ -10,8 +10,9 @@ Runs are found from seeds, rolling hashes of ``MIN_RUN`` words.  Benchmarks
 are small beside a corpus: their seeds go to the documents in blocks of
 ``BLOCK_BYTES`` text, one pass over the corpus a block, so nothing is
 shuffled and memory is bounded for a benchmark of any size.  Case of A-Z is
-ignored.  Items of fewer than ``MIN_RUN`` words, null texts and empty ones
-match nothing.
+ignored.  An item of fewer than ``MIN_RUN`` words is found only where all its
+words stand together in order; even a single word counts as such an item.
+Null texts and empty ones match nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import ngram_hashes, run_starts, slices, split_words
+from nextcart.llm.text_arrays import Words, ngram_hashes, run_starts, slices, split_words
 
 MIN_RUN = 5
 MIN_COVERAGE = 0.6
@@ -68,31 +69,60 @@ def greedy_tiles(places: np.ndarray, item_places: np.ndarray, run: int) -> list[
     return tiles
 
 
+def equal_seeds(known: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal values, as positions in ``seeds`` and in the sorted ``known``."""
+    low = np.searchsorted(known, seeds)
+    found = np.searchsorted(known, seeds, side="right") - low
+    return np.repeat(np.arange(len(seeds)), found), np.arange(found.sum()) - np.repeat(np.cumsum(found) - found - low, found)
+
+
 class BenchmarkBlock:
-    """The seeds of some benchmark items, sorted for lookup."""
+    """The seeds of some benchmark items, sorted for lookup; shorter items have one seed of all their words."""
 
     def __init__(self, item_ids: list[int], texts: list[str | None], run: int = MIN_RUN):
         words = split_words(pa.array(texts, pa.string()), lower=True)
+        hashes = words.hashes()
         at = run_starts(words, run)
-        seeds = ngram_hashes(words.hashes(), run)[at] if len(at) else np.zeros(0, dtype=np.uint64)
+        seeds = ngram_hashes(hashes, run)[at] if len(at) else np.zeros(0, dtype=np.uint64)
         order = np.argsort(seeds, kind="stable")
         self.run, self.item_ids, self.sizes = run, item_ids, words.counts
         self.seeds, self.items = seeds[order], words.text_of[at][order]
         self.places = (at - words.first[words.text_of[at]])[order]
+        self.short = []
+        for size in range(1, run):
+            items = np.flatnonzero(words.counts == size)
+            if len(items):
+                seeds = ngram_hashes(hashes, size)[words.first[items]]
+                order = np.argsort(seeds, kind="stable")
+                self.short.append((size, seeds[order], items[order]))
+
+    def short_matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+        """Like ``matches``, for the items shorter than a seed."""
+        for size, known, items in self.short:
+            at = run_starts(words, size)
+            if not len(at):
+                continue
+            seeds = ngram_hashes(hashes, size)[at]
+            hit = np.flatnonzero(known[np.minimum(np.searchsorted(known, seeds), len(known) - 1)] == seeds)
+            text, seeds = words.text_of[at[hit]], seeds[hit]
+            order = np.lexsort((seeds, text))  # a text that repeats an item matches it once
+            text, seeds = text[order], seeds[order]
+            new = np.ones(len(text), dtype=bool)
+            new[1:] = (text[1:] != text[:-1]) | (seeds[1:] != seeds[:-1])
+            place, entry = equal_seeds(known, seeds[new])
+            for row, number in zip(text[new][place].tolist(), items[entry].tolist()):
+                yield row, self.item_ids[number], 1.0, 1
 
     def matches(self, texts: pa.Array, min_coverage: float) -> Iterator[tuple[int, int, float, int]]:
         """``(row, item id, coverage, tiles)`` of every text and item with enough in common."""
         words = split_words(texts, lower=True)
+        hashes = words.hashes()
+        yield from self.short_matches(words, hashes)
         at = run_starts(words, self.run)
         if not len(at) or not len(self.seeds):
             return
-        seeds = ngram_hashes(words.hashes(), self.run)[at]
-        low = np.searchsorted(self.seeds, seeds)
-        hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == seeds)
-        low, at, seeds = low[hit], at[hit], seeds[hit]
-        found = np.searchsorted(self.seeds, seeds, side="right") - low
-        entry = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)
-        at = np.repeat(at, found)
+        place, entry = equal_seeds(self.seeds, ngram_hashes(hashes, self.run)[at])
+        at = at[place]
         text, item = words.text_of[at], self.items[entry]
         order = np.lexsort((item, text))
         borders = np.flatnonzero(np.diff(text[order]) | np.diff(item[order])) + 1

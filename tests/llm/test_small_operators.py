@@ -317,12 +317,20 @@ def test_whole_and_reordered_passages_are_found(spark):
     ]
     docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r for r in decontamination.find_contamination(docs, benchmark).collect()}
-    assert set(found) == {(1, 1), (2, 0)}
+    assert set(found) == {(1, 1), (2, 0), (6, 91)}
     assert found[2, 0]["tiles"] == 2 and found[2, 0]["coverage"] == 1.0
-    assert {r["doc_id"] for r in decontamination.without_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
+    assert {r["doc_id"] for r in decontamination.without_contaminated(docs, benchmark).collect()} == {3, 4, 5}
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_match_only_as_a_whole():
+    items = {1: "Yes", 2: "blue whale", 3: "the blue whale sings", 4: "Blue Whale", 5: ""}
+    block = decontamination.BenchmarkBlock(list(items), list(items.values()))
+    texts = ["the blue whale sings, yes", "The Blue whale\nsings", "blue", "whale blue", "blue whale blue whale", "yes", "", None, "blue", "whale"]
+    found = sorted(block.matches(decontamination.pa.array(texts), 0.6))
+    assert found == [(0, 1, 1.0, 1), (0, 2, 1.0, 1), (0, 4, 1.0, 1), *((1, i, 1.0, 1) for i in (2, 3, 4)), (4, 2, 1.0, 1), (4, 4, 1.0, 1), (5, 1, 1.0, 1)]
+
+
 def test_tiles_never_overlap():
     rng = random.Random(9)
     for _ in range(200):
