@@ -173,9 +173,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay."""
-    found = stored(find_contamination(docs, benchmark, min_coverage).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item; all columns stay.
+
+    Each row is judged by its own text, also rows without ``doc_id`` or with
+    the same one: they are told apart by a hash of id and text.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, min_coverage)
+    found = stored(found.select(F.col("doc_id").alias("contaminated_key")).distinct(), "contaminated")
+    return docs.join(found, key == F.col("contaminated_key"), "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -323,6 +323,14 @@ def test_whole_and_reordered_passages_are_found(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_documents_without_id_are_judged_by_their_text(spark):
+    item = "one two three four five six seven"
+    rows = [(None, f"so {item} it is", "x"), (None, "clean", "x"), (None, None, "x"), (1, item, "x"), (1, "clean too", "x"), (2, "clean", "x")]
+    docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = [tuple(r) for r in decontamination.without_contaminated(docs, benchmark).collect()]
+    assert sorted(left, key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_short_items_match_only_as_a_whole():
     items = {1: "Yes", 2: "blue whale", 3: "the blue whale sings", 4: "Blue Whale", 5: ""}
     block = decontamination.BenchmarkBlock(list(items), list(items.values()))
