@@ -7,9 +7,10 @@ border is split further, until a border is within tolerance of its target.
 Only sums reach the driver, a few thousand a pass, whatever the corpus holds.
 Then every document goes to its shard in one exchange.
 
-Equal texts share the first half of the key, so a group of copies stays in
-one shard unless the group itself is too large for the tolerance; then it is
-cut by the second half.  A null text counts as empty.
+Equal texts share the first half of the key.  A border that falls into a group
+of them moves to the group's nearer edge, so the group stays in one shard.
+Only a group larger than a shard is cut, by the second half of the key.  A null
+text counts as empty.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from nextcart.llm.tables import ranked_within, read, stored
 
 ROW_OVERHEAD = 8  # bytes that a document takes besides its text
+TEXT_DIGITS = 16  # the part of the key that equal texts share
 KEY_DIGITS = 32
-PROBE_DIGITS = 3  # each pass splits a range into 16 ** 3 parts
+# Digits known after each pass, which splits a range into up to 16 ** 3 parts.
+PASSES = (3, 6, 9, 12, 15, TEXT_DIGITS, 19, 22, 25, 28, 31, KEY_DIGITS)
 
 
 def _hex(value: Column) -> Column:
@@ -40,14 +43,15 @@ def find_borders(sized: DataFrame, shards: int, tolerance: float) -> list[str]:
     """The ``shards - 1`` ascending keys at which a new shard begins.
 
     ``sized`` has ``key`` and ``size``.  A border is settled once the bytes
-    below it are within ``tolerance`` of a shard's size from its target, or
+    below it are within ``tolerance`` of a shard's size from its target, once
+    it lies at the edge of a group of equal texts that fits into a shard, or
     once it separates single keys.
     """
     total = sized.agg(F.sum("size")).first()[0] or 0
     allowed = tolerance * total / shards
     wanted = {s: ("", 0) for s in range(1, shards)}  # border: the range's prefix and the bytes below that range
     settled: dict[int, str] = {}
-    for digits in range(PROBE_DIGITS, KEY_DIGITS + PROBE_DIGITS, PROBE_DIGITS):
+    for digits in PASSES:
         if not wanted:
             break
         parents = sorted({prefix for prefix, _ in wanted.values()})
@@ -65,7 +69,8 @@ def find_borders(sized: DataFrame, shards: int, tolerance: float) -> list[str]:
                 continue
             at = min(max(bisect_left(ends, target), 1), len(ends) - 1)
             nearest = at if ends[at] - target < target - ends[at - 1] else at - 1
-            if abs(ends[nearest] - target) <= allowed or digits >= KEY_DIGITS:
+            whole_group = digits == TEXT_DIGITS and ends[at] - ends[at - 1] <= total / shards
+            if abs(ends[nearest] - target) <= allowed or whole_group or digits == KEY_DIGITS:
                 # Past the last part the border is just above all of the range's keys.
                 settled[border] = parts[prefix][nearest]["prefix"] if nearest < len(parts[prefix]) else prefix + "g"
                 del wanted[border]
@@ -82,6 +87,8 @@ def shard_of(key: Column, borders: list[str]) -> Column:
 def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.01, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Add ``shard`` to ``docs``: shards of near-equal bytes, copies of a text together.
 
+    A column ``shard`` that ``docs`` already has is replaced.
+
     Writing the result with ``repartition("shard")`` and
     ``partitionBy("shard")`` is the one exchange of the documents themselves.
     """
