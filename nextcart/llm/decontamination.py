@@ -181,7 +181,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: fl
     key = F.xxhash64("doc_id", "text")
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, min_coverage)
     found = stored(found.select(F.col("doc_id").alias("contaminated_key")).distinct(), "contaminated")
-    return docs.join(found, key == F.col("contaminated_key"), "left_anti").select(*docs.columns)
+    return docs.join(found, key == found["contaminated_key"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

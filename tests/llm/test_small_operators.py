@@ -103,6 +103,22 @@ def test_shards_have_equal_bytes_and_keep_small_groups(spark, copies):
     assert shard[0] == shard[5002]
 
 
+def test_groups_on_shard_borders_stay_whole(spark):
+    """Half of all bytes are in groups of copies, so many borders fall into one; only the largest exceeds a shard."""
+    rng = random.Random(6)
+    texts = [(_words(rng, 40), rng.randint(2, 12)) for _ in range(60)] + [(_words(rng, 40), 150)]
+    texts += [(_words(rng, rng.randint(1, 60)), 1) for _ in range(400)]
+    rows = [(i, text, "") for i, text in enumerate(text for text, copies in texts for _ in range(copies))]
+    shards_of, size = {}, np.zeros(20)
+    for r in sharding.shard_by_bytes(spark.createDataFrame(rows, DOCS), 20).collect():
+        shards_of.setdefault(r["text"], set()).add(r["shard"])
+        size[r["shard"]] += len(r["text"]) + 8
+    split = [text for text, shards in shards_of.items() if len(shards) > 1]
+    assert split == [text for text, copies in texts if copies == 150]
+    largest_group = max((len(text) + 8) * copies for text, copies in texts if copies < 150)
+    assert abs(size - size.mean()).max() <= largest_group + 0.02 * size.mean()
+
+
 def test_sharding_an_empty_table(spark):
     assert sharding.shard_by_bytes(spark.createDataFrame([], DOCS), 4).count() == 0
 
@@ -353,3 +369,9 @@ def test_tiles_never_overlap():
             places = [t[side] + k for t in tiles for k in range(t[2])]
             assert len(places) == len(set(places))
         assert all(a[i : i + n] == b[j : j + n] for i, j, n in tiles)
+
+
+def test_decontamination_keeps_documents_with_any_column_name(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six seven"), (2, "nothing")], "doc_id long, text string").withColumn("contaminated_key", decontamination.F.lit(5))
+    items = spark.createDataFrame([(1, "one two three four five six seven")], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.without_contaminated(docs, items).collect()] == [2]
