@@ -9,6 +9,7 @@ a slice takes more.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +31,19 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _powers = {_BASE: np.ones(1, dtype=np.uint64), _BASE_INVERSE: np.ones(1, dtype=np.uint64)}
 
-
 SLICE_ROWS = 4096
 
 
+def return_free_memory() -> None:
+    """Give the system back what this process has freed; Spark reuses Python workers for later stages."""
+    for base in _powers:
+        _powers[base] = np.ones(1, dtype=np.uint64)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Split a batch into runs of at most ``SLICE_ROWS`` rows and about ``limit`` bytes of ``column``."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -44,6 +54,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         end = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(total, before + limit, side="right"))))
         yield batch.slice(start, end - start)
         start = end
+    return_free_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
