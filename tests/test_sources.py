@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pandas as pd
 import pytest
 
+from nextcart.plans import ingesting, labelling
 from nextcart.sources.tables import PRODUCTS_SCHEMA, read_csv_table
 
 
@@ -63,3 +65,49 @@ def test_padded_tags_and_missing_arrival_times(spark):
     ]
     got = latest_orders(spark.createDataFrame(rows, ORDERS_SCHEMA)).select("order_id", "eval_set").collect()
     assert sorted(map(tuple, got)) == [(1, "prior"), (2, "train")]
+
+
+def _write_csv(path, columns, rows):
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, lineterminator="\n")
+        writer.writerow(columns)
+        writer.writerows(rows)
+
+
+@pytest.fixture(scope="module")
+def extracts(tmp_path_factory):
+    """Made-up extracts: columns in unusual order, a column too many, and names that are hard to read back."""
+    folder = tmp_path_factory.mktemp("extracts")
+    names = ['Tea, "green"\nloose ', "NA", "", "  Öl\\", 'ends with "', "a\r\nb\rc", "null", '","']
+    _write_csv(
+        folder / "orders.csv",
+        ["user_id", "eval_set", "note", "order_id", "order_number", "days_since_prior_order", "order_hour_of_day", "order_dow"],
+        [(7, " PRIOR\n", "late,\nbut fine", 1, 1, "", 9, 0), (7, "train", "", 2, 2, 4.5, 10, 3), (7, " PRIOR\n", "late,\nbut fine", 1, 1, "", 9, 0)],
+    )
+    lines = [(product, 1, product, 0) for product in range(1, 9)]
+    _write_csv(folder / "order_products__prior.csv", ["product_id", "order_id", "add_to_cart_order", "reordered"], [*lines, lines[0], (99, 1, 9, 0), (1, 5, 1, 0)])
+    _write_csv(folder / "order_products__train.csv", ["order_id", "product_id", "add_to_cart_order", "reordered"], [(2, 3, 1, 1)])
+    _write_csv(folder / "products.csv", ["department_id", "product_name", "product_id", "aisle_id"], [("", name, i, 4) for i, name in enumerate(names, 1)])
+    _write_csv(folder / "aisles.csv", ["aisle", "aisle_id"], [("teas", 4)])
+    _write_csv(folder / "departments.csv", ["department_id", "department"], [(1, "drinks")])
+    return str(folder), names
+
+
+def test_purchase_history_from_csv_keeps_every_value(spark, extracts, scratch):
+    folder, names = extracts
+    out = os.path.join(scratch, "history-from-csv")
+    got = sorted(tuple(r) for r in ingesting.purchase_history(spark, folder, out).collect())
+    assert got == [(1, 7, " PRIOR\n", 1, 0, 9, None, i, i, 0, name or None, 4, None) for i, name in enumerate(names, 1)]
+    assert spark.read.parquet(f"{out}/catalogue").where("aisle = 'teas'").count() == len(names)
+
+
+def test_samples_from_csv(spark, extracts):
+    got = sorted(tuple(r) for r in labelling.build_labelled_samples(spark, extracts[0]).collect())
+    assert got == [(7, i, int(i == 3)) for i in range(1, 9)]
+
+
+def test_missing_columns_are_named(spark, scratch):
+    path = os.path.join(scratch, "short.csv")
+    _write_csv(path, ["product_id", "aisle_id"], [(1, 2)])
+    with pytest.raises(ValueError, match="product_name, department_id"):
+        read_csv_table(spark, path, PRODUCTS_SCHEMA)
