@@ -48,12 +48,6 @@ def log_loss(z: str | Column, y: str | Column) -> Column:
     return F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
 
 
-def sigmoid(z: Column) -> Column:
-    """Logistic function, computed without overflow for large ``|z|``."""
-    ez = F.exp(-F.abs(z))
-    return F.when(z >= 0, 1.0 / (1.0 + ez)).otherwise(ez / (1.0 + ez))
-
-
 def dot(u: str | Column, v: str | Column, k: int) -> Column:
     """Dot product of two length-``k`` double arrays, unrolled into ``k`` terms.
 
@@ -64,11 +58,10 @@ def dot(u: str | Column, v: str | Column, k: int) -> Column:
     v = F.col(v) if isinstance(v, str) else v
     if k == 0:
         return F.lit(0.0)
-    terms = [F.coalesce(F.get(u, i) * F.get(v, i), F.lit(0.0)) for i in range(k)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    total = F.get(u, 0) * F.get(v, 0)
+    for i in range(1, k):
+        total = total + F.get(u, i) * F.get(v, i)
+    return F.coalesce(total, F.lit(0.0))
 
 
 def ideal_dcg_table(k: int) -> list[float]:
