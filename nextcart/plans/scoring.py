@@ -128,27 +128,35 @@ def evaluate_oracle_model(spark: SparkSession, data_dir: str, out: str | None =
     return R.mean_metrics(spark.read.parquet(f"{root}/user_metrics"))
 
 
-def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean top-ten metrics when candidates are ranked by global purchase count."""
-    t = read_tables(spark, data_dir, (PRIOR_LINES,))
-    freq = product_frequency(t[PRIOR_LINES])
-    preds = samples_frame(spark, data_dir).join(freq, "product_id", "left").select(
+def popularity_predictions(samples: DataFrame, prior_lines: DataFrame) -> DataFrame:
+    """Labelled samples scored by how often anybody bought the product."""
+    return samples.join(product_frequency(prior_lines), "product_id", "left").select(
         "user_id", "product_id",
         F.coalesce(F.col("purchases"), F.lit(0)).cast("double").alias("score"),
         F.col("y").cast("float").alias("label"),
     )
-    return R.mean_metrics(R.user_metrics(preds, R.K))
 
 
-def repeat_frequency_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean top-ten metrics when candidates are ranked by the user's own purchase count."""
-    t = read_tables(spark, data_dir, (ORDERS, PRIOR_LINES, PRODUCTS))
-    counts = user_product_counts(t[ORDERS], t[PRIOR_LINES], t[PRODUCTS]).select("user_id", "product_id", "orders")
-    preds = samples_frame(spark, data_dir).join(counts, ["user_id", "product_id"], "left").select(
+def repeat_frequency_predictions(samples: DataFrame, orders: DataFrame, prior_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Labelled samples scored by how often the user bought the product."""
+    counts = user_product_counts(orders, prior_lines, products).select("user_id", "product_id", "orders")
+    return samples.join(counts, ["user_id", "product_id"], "left").select(
         "user_id", "product_id",
         F.coalesce(F.col("orders"), F.lit(0)).cast("double").alias("score"),
         F.col("y").cast("float").alias("label"),
     )
+
+
+def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean top-ten metrics when candidates are ranked by global purchase count."""
+    t = read_tables(spark, data_dir, (PRIOR_LINES,))
+    return R.mean_metrics(R.user_metrics(popularity_predictions(samples_frame(spark, data_dir), t[PRIOR_LINES]), R.K))
+
+
+def repeat_frequency_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean top-ten metrics when candidates are ranked by the user's own purchase count."""
+    t = read_tables(spark, data_dir, (ORDERS, PRIOR_LINES, PRODUCTS))
+    preds = repeat_frequency_predictions(samples_frame(spark, data_dir), t[ORDERS], t[PRIOR_LINES], t[PRODUCTS])
     return R.mean_metrics(R.user_metrics(preds, R.K))
 
 
