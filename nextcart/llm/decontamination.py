@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import Words, ngram_hashes, run_starts, slices, split_words
+from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, Words, ngram_hashes, run_starts, slices, split_words
 
 MIN_RUN = 5
 MIN_COVERAGE = 0.6
@@ -161,7 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
 
         def tiled(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, limit=LEAN_SLICE_BYTES):
                     rows = list(shared.value.matches(part.column("text"), min_coverage))
                     if rows:
                         row, items, coverage, tiles = zip(*rows)

@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from nextcart.llm.components import components
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import SLICE_ROWS, mix, ngram_hashes, run_starts, slices, split_words
+from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, SLICE_ROWS, mix, ngram_hashes, run_starts, slices, split_words
 
 DELETION_SIZE = 40
 BAND_GROWTH = 1.5
@@ -158,7 +158,7 @@ def indexed(docs: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=LEAN_SLICE_BYTES):
                 elements, offsets = ngram_sets(part.column("text"), n)
                 sizes, ids = np.diff(offsets), part.column("doc_id")
                 signatures, owner = document_signatures(elements, offsets, similarity)
@@ -185,7 +185,7 @@ def set_elements(texts: DataFrame, n: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=LEAN_SLICE_BYTES):
                 elements, offsets = ngram_sets(part.column("text"), n)
                 sizes = np.diff(offsets)
                 row = np.repeat(np.arange(len(sizes)), sizes)
@@ -293,8 +293,8 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _pair_sets(batches: Iterator[pa.RecordBatch], n: int):
     """Slices of text pairs, with the n-gram sets of both sides and their elements marked with the row."""
     for batch in batches:
-        for half in slices(batch, "text_u"):
-            for part in slices(half, "text_v"):
+        for half in slices(batch, "text_u", LEAN_SLICE_BYTES):
+            for part in slices(half, "text_v", LEAN_SLICE_BYTES):
                 sets = [ngram_sets(part.column(c), n) for c in ("text_u", "text_v")]
                 keys = [e | (np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(o)) << _HASH_BITS) for e, o in sets]
                 yield part, sets, keys

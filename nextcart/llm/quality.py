@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm.tables import read
-from nextcart.llm.text_arrays import mix, slices, split_words
+from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, mix, slices, split_words
 
 FEATURE_BITS = 44  # wide enough that distinct features hardly ever share a hash
 SAMPLE_PER_GRADE = 5_000
@@ -178,7 +178,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_per_grade: int
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=LEAN_SLICE_BYTES):
                 features, offsets, shares = text_features(part.column("text"))
                 lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)) for values in (features, shares)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("grade"), *lists], ["doc_id", "grade", "features", "shares"])
@@ -205,7 +205,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=LEAN_SLICE_BYTES):
                 above = shared.value.above(shared.value.scores(*text_features(part.column("text"))))
                 columns = [*part.columns, pa.array(above.sum(axis=1)), pa.array(above[:, -1])]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *names])
