@@ -9,6 +9,10 @@ from nextcart.sources.tables import table_path
 from nextcart.workspace import run_folder
 
 
+#: Lets Spark remove an execution's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` with its stored columns."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -18,11 +22,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the session's shared folder and read it back.
 
     Cuts the lineage: later steps survive the loss of executors without
-    computing ``df`` again, and see the same rows in every attempt.
+    computing ``df`` again, and see the same rows in every attempt.  The
+    shuffle files behind it have then done their work and are removed, so a
+    long job needs the disk of its largest step and not of all.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ranked_within(df: DataFrame, group: str, order_by: list[str], out: str) -> DataFrame:
