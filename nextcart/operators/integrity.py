@@ -78,7 +78,7 @@ def redelivery(name: str, table: DataFrame) -> DataFrame:
     NULL equal to NULL."""
     groups = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
     return groups.agg(
-        F.sum("_copies").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count("*").alias("distinct_rows"),
         F.count_if(F.col("_copies") > 1).alias("repeated_keys"),
         F.count_distinct("order_id").alias("distinct_orders"),

@@ -72,3 +72,10 @@ def test_smallest_by_key_survives_a_crowded_head(spark):
         got = [(r["rank"], r["k"]) for r in smallest_by_key(df, "k", n).orderBy("rank").collect()]
         assert got == _brute_smallest(rows, n)
     assert smallest_by_key(df.where("k > 100"), "k", 3).count() == 0
+
+
+def test_redelivery_of_an_empty_table(spark):
+    from nextcart.operators.integrity import redelivery
+
+    empty = spark.createDataFrame([], "order_id long, product_id long")
+    assert tuple(redelivery("orders", empty).first()) == ("orders", 0, 0, 0, 0)
