@@ -17,7 +17,7 @@ Null texts and empty ones match nothing.
 
 from __future__ import annotations
 
-import heapq
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,47 +26,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, Words, ngram_hashes, run_starts, slices, split_words
+from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, RangeHash, Words, ngram_hashes, run_starts, slices, split_words
 
 MIN_RUN = 5
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 8 << 20
 
 
-def greedy_tiles(places: np.ndarray, item_places: np.ndarray, run: int) -> list[tuple[int, int, int]]:
-    """``(document position, item position, length)`` of the tiles, longest first.
+def free_runs(free: np.ndarray, size: int) -> np.ndarray:
+    """Positions at which ``size`` free words begin."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(taken[size:] == taken[: len(taken) - size])
 
-    The inputs are the positions of equal seeds of ``run`` words in the two
-    texts.  Neighbouring seeds on one diagonal join to maximal runs.  A run
-    that has lost words to a longer tile returns with the parts that are
-    still free.
+
+def greedy_tiles(text: np.ndarray, item: np.ndarray, run: int) -> list[tuple[int, int, int]]:
+    """``(text position, item position, length)`` of the tiles, longest first, then by position.
+
+    The inputs are the word hashes of the two texts.  The longest length that
+    free words of both still share is found by bisection, each try with one
+    rolling hash; all tiles of that length are marked before the next one.
+    Memory grows with the texts, however often their words repeat.
     """
-    order = np.lexsort((places, places - item_places))
-    a, b = places[order], item_places[order]
-    breaks = np.flatnonzero((np.diff(a) != 1) | (np.diff(b) != 1)) + 1
-    starts, ends = np.append(0, breaks), np.append(breaks, len(a))
-    heap = [(-(e - s + run - 1), int(a[s]), int(b[s])) for s, e in zip(starts.tolist(), ends.tolist())]
-    heapq.heapify(heap)
-    taken_a: set[int] = set()
-    taken_b: set[int] = set()
-    tiles = []
-    while heap:
-        size, i, j = heapq.heappop(heap)
-        free = [i + k not in taken_a and j + k not in taken_b for k in range(-size)]
-        if all(free):
-            taken_a.update(range(i, i - size))
-            taken_b.update(range(j, j - size))
-            tiles.append((i, j, -size))
-            continue
-        k = 0
-        while k < len(free):
-            end = k
-            while end < len(free) and free[end]:
-                end += 1
-            if end - k >= run:
-                heapq.heappush(heap, (-(end - k), i + k, j + k))
-            k = end + 1
-    return tiles
+    text_hash, item_hash = RangeHash(text), RangeHash(item)
+    text_free, item_free = np.ones(len(text), dtype=bool), np.ones(len(item), dtype=bool)
+
+    def shared(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Free runs of the text that the item has too, and all free runs of the item, with their hashes."""
+        at, known = free_runs(text_free, size), free_runs(item_free, size)
+        hashes, known_hashes = text_hash(at, at + size), item_hash(known, known + size)
+        found = np.isin(hashes, known_hashes)
+        return at[found], hashes[found], known, known_hashes
+
+    tiles: list[tuple[int, int, int]] = []
+    longest = min(len(text), len(item))
+    while True:
+        shortest = run - 1
+        while shortest < longest:
+            middle = (shortest + longest + 1) // 2
+            if len(shared(middle)[0]):
+                shortest = middle
+            else:
+                longest = middle - 1
+        size = longest
+        if size < run:
+            return tiles
+        at, hashes, known, known_hashes = shared(size)
+        places: dict[int, deque[int]] = {}
+        for j, value in zip(known.tolist(), known_hashes.tolist()):
+            places.setdefault(value, deque()).append(j)
+        end = 0
+        for i, value in zip(at, hashes):
+            if not places:
+                break
+            if i < end or value not in places:
+                continue
+            options = places[value]
+            while options and not item_free[options[0] : options[0] + size].all():
+                options.popleft()
+            if options:
+                j, end = options.popleft(), int(i) + size
+                text_free[i:end] = item_free[j : j + size] = False
+                tiles.append((int(i), j, size))
+            if not options:
+                del places[value]
+        longest = size - 1
 
 
 def equal_seeds(known: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +111,7 @@ class BenchmarkBlock:
         self.run, self.item_ids, self.sizes = run, item_ids, words.counts
         self.seeds, self.items = seeds[order], words.text_of[at][order]
         self.places = (at - words.first[words.text_of[at]])[order]
+        self.words, self.first = hashes, words.first
         self.short = []
         for size in range(1, run):
             items = np.flatnonzero(words.counts == size)
@@ -121,21 +145,25 @@ class BenchmarkBlock:
         at = run_starts(words, self.run)
         if not len(at) or not len(self.seeds):
             return
-        place, entry = equal_seeds(self.seeds, ngram_hashes(hashes, self.run)[at])
-        at = at[place]
-        text, item = words.text_of[at], self.items[entry]
-        order = np.lexsort((item, text))
-        borders = np.flatnonzero(np.diff(text[order]) | np.diff(item[order])) + 1
-        for pair in np.split(order, borders) if len(order) else []:
-            row, number = int(text[pair[0]]), int(item[pair[0]])
-            needed = min_coverage * self.sizes[number]
-            # Tiles consist of shared seeds, so the words under seeds bound their coverage.
-            if np.diff(np.unique(self.places[entry[pair]]), append=1 << 40).clip(max=self.run).sum() < needed:
-                continue
-            tiles = greedy_tiles(at[pair] - words.first[row], self.places[entry[pair]], self.run)
-            covered = sum(size for _, _, size in tiles)
-            if covered >= needed:
-                yield row, self.item_ids[number], covered / self.sizes[number], len(tiles)
+        seeds = ngram_hashes(hashes, self.run)[at]
+        hit = self.seeds[np.minimum(np.searchsorted(self.seeds, seeds), len(self.seeds) - 1)] == seeds
+        text, seeds = words.text_of[at[hit]], seeds[hit]
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        for row, shared in zip(text[starts].tolist(), np.split(seeds, starts[1:])):
+            # Each seed counts once, so a text meets at most all seeds of the block.
+            _, entry = equal_seeds(self.seeds, np.unique(shared))
+            entry = entry[np.lexsort((self.places[entry], self.items[entry]))]
+            for part in np.split(entry, np.flatnonzero(np.diff(self.items[entry])) + 1):
+                number = int(self.items[part[0]])
+                needed = min_coverage * self.sizes[number]
+                # Tiles consist of shared seeds, so the words under seeds bound their coverage.
+                if np.diff(self.places[part], append=1 << 40).clip(max=self.run).sum() < needed:
+                    continue
+                item = self.words[self.first[number] : self.first[number + 1]]
+                tiles = greedy_tiles(hashes[words.first[row] : words.first[row + 1]], item, self.run)
+                covered = sum(size for _, _, size in tiles)
+                if covered >= needed:
+                    yield row, self.item_ids[number], covered / self.sizes[number], len(tiles)
 
 
 def benchmark_blocks(benchmark: DataFrame, run: int = MIN_RUN, block_bytes: int = BLOCK_BYTES) -> Iterator[BenchmarkBlock]:

@@ -83,11 +83,12 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of arbitrary byte ranges of one buffer, from one prefix sum."""
+    """64-bit hashes of arbitrary ranges of one buffer, of bytes or of word hashes, from one prefix sum."""
 
     def __init__(self, data: np.ndarray):
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=self._sums[1:])
+        np.cumsum(values * _power_table(_BASE, len(data)), out=self._sums[1:])
         self._inverse = _power_table(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

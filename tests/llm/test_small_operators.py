@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -355,20 +356,43 @@ def test_short_items_match_only_as_a_whole():
     assert found == [(0, 1, 1.0, 1), (0, 2, 1.0, 1), (0, 4, 1.0, 1), *((1, i, 1.0, 1) for i in (2, 3, 4)), (4, 2, 1.0, 1), (4, 4, 1.0, 1), (5, 1, 1.0, 1)]
 
 
-def test_tiles_never_overlap():
+def _plain_tiles(a: list[int], b: list[int], run: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling by trying every pair of positions again for each tile."""
+    free_a, free_b, tiles = [True] * len(a), [True] * len(b), []
+    while True:
+        best = (run - 1, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and free_a[i + n] and free_b[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < run:
+            return tiles
+        tiles.append((i, j, n))
+        free_a[i : i + n], free_b[j : j + n] = [False] * n, [False] * n
+
+
+def test_tiles_equal_those_of_trying_all_positions():
     rng = random.Random(9)
-    for _ in range(200):
-        a, b = [[rng.choice("ab") for _ in range(rng.randint(0, 25))] for _ in range(2)]
-        seeds = [(i, j) for i in range(len(a) - 2) for j in range(len(b) - 2) if a[i : i + 3] == b[j : j + 3]]
-        if not seeds:
-            continue
-        tiles = decontamination.greedy_tiles(*map(np.array, zip(*seeds)), 3)
-        longest = max(n for i in range(len(a)) for j in range(len(b)) for n in range(1, 26) if a[i : i + n] == b[j : j + n] and i + n <= len(a) and j + n <= len(b))
-        assert tiles[0][2] == longest
-        for side in (0, 1):
-            places = [t[side] + k for t in tiles for k in range(t[2])]
-            assert len(places) == len(set(places))
-        assert all(a[i : i + n] == b[j : j + n] for i, j, n in tiles)
+    values = [rng.getrandbits(64) for _ in range(4)]
+    for _ in range(400):
+        letters = values[: rng.randint(1, 4)]
+        a, b = [rng.choices(letters, k=rng.randint(0, 25)) for _ in range(2)]
+        found = decontamination.greedy_tiles(np.array(a, dtype=np.uint64), np.array(b, dtype=np.uint64), 3)
+        assert found == _plain_tiles(a, b, 3)
+
+
+def test_a_long_text_of_one_word_needs_little_memory():
+    block = decontamination.BenchmarkBlock([1, 2], ["word " * 100, "word " * 50 + "other " * 50])
+    texts = decontamination.pa.array(["word " * 400_000])
+    tracemalloc.start()
+    found = list(block.matches(texts, 0.6))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 1, 1.0, 1)]
+    assert peak < 300 << 20
 
 
 def test_decontamination_keeps_documents_with_any_column_name(spark):
