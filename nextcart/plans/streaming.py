@@ -35,12 +35,12 @@ def streaming_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running purchases per product over the streamed history lines."""
-    out = _folder(spark, "stream_product_frequency", data_dir)
+    out = _folder(spark, "stream_product_buckets", data_dir)
     return J.product_frequency_job(spark, table_path(data_dir, PRIOR_LINES), out)
 
 
 def streaming_user_history_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's catalogue products bought, maintained over the streamed history lines."""
-    out = _folder(spark, "stream_user_sets", data_dir)
+    out = _folder(spark, "stream_user_buckets", data_dir)
     t = read_tables(spark, data_dir, (ORDERS, PRODUCTS))
     return J.user_history_sets_job(spark, table_path(data_dir, PRIOR_LINES), t[ORDERS], t[PRODUCTS], out)

@@ -15,7 +15,7 @@ that survives restarts:
   local disk with changelog checkpoints instead of in executor heap.
 * **Keyed running results** (purchases per product, purchase sets per user)
   are streaming aggregations in update mode; each micro-batch's changed
-  keys are upserted into a versioned table (:mod:`nextcart.streaming.tables`),
+  keys are upserted into a table in key buckets (:mod:`nextcart.streaming.tables`),
   idempotently, so a replayed batch changes nothing.
 
 Each ``start_*`` function starts the queries and returns them; each
@@ -196,12 +196,12 @@ def start_product_frequency(
         .groupBy("product_id")
         .agg(F.count("*").alias("purchases"))
     )
-    table = f"{out}/frequency"
+    table, written = f"{out}/frequency", set()
     return (
         counts.writeStream.queryName("product_frequency")
         .outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoints/frequency")
-        .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["product_id"]))
+        .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["product_id"], written))
         .trigger(**trigger)
         .start()
     )
@@ -219,6 +219,9 @@ def product_frequency_job(
 
 USER_SETS_SCHEMA = "user_id bigint, all_products array<bigint>"
 
+#: Parts into which the lines of one product are dealt for the catalogue check.
+CATALOGUE_SALTS = 16
+
 
 def start_user_history_sets(
     spark: SparkSession,
@@ -238,10 +241,13 @@ def start_user_history_sets(
     raw feeds.  Orders must be there when a query that reads their lines
     starts.  A line counts when its product is present, its order is
     known and its product is catalogued; the set per user is the streaming
-    aggregation's state, so repeated lines change nothing.
+    aggregation's state, so repeated lines change nothing.  Each product is
+    in the stored catalogue once per salt, so a product with a large share of
+    all lines is checked by many tasks.
     """
     keys_path = write_attempt(order_keys(orders).select("order_id", "user_id"), f"{out}/static/order_users")
-    catalogue_path = write_attempt(catalogue_ids(products), f"{out}/static/catalogue")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_SALTS - 1))).alias("_salt")
+    catalogue_path = write_attempt(catalogue_ids(products).select("product_id", salts), f"{out}/static/catalogue")
     order_users = spark.read.parquet(keys_path)
     catalogue = spark.read.parquet(catalogue_path)
     lines = read_stream(spark, prior_source, LINES_SCHEMA, max_files_per_trigger)
@@ -249,14 +255,15 @@ def start_user_history_sets(
         lines.where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .join(order_users, "order_id")
-        .join(catalogue, "product_id", "left_semi")
+        .withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.lit(CATALOGUE_SALTS)).cast("int"))
+        .join(catalogue, ["product_id", "_salt"], "left_semi")
     )
     sets = counted.groupBy("user_id").agg(F.collect_set("product_id").alias("_set"))
-    table = f"{out}/sets"
+    table, written = f"{out}/sets", set()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(
-            batch.select("user_id", F.array_sort("_set").alias("all_products")), batch_id, table, ["user_id"]
+            batch.select("user_id", F.array_sort("_set").alias("all_products")), batch_id, table, ["user_id"], written
         )
 
     return (

@@ -1,74 +1,107 @@
-"""Versioned result tables that streaming queries upsert into, batch by batch.
+"""Keyed result tables that streaming queries upsert into, batch by batch.
 
-A keyed result (running counts per product, purchase sets per user) is kept
-as a series of versions ``<root>/batch=<id>``: micro-batch ``id`` merges its
-changed rows into the newest earlier version and writes the result as
-version ``id``.  Each version is written as a fresh attempt folder and only
-counts once committed, so:
+A keyed result (running counts per product, purchase sets per user) is cut
+into buckets by a hash of its key.  A micro-batch merges its changed rows into
+their buckets, writes only these anew, and then commits a manifest, a small
+table that names the folder of every bucket:
 
-* a micro-batch replayed after a restart finds its version already committed
+* a micro-batch replayed after a restart finds its manifest already committed
   and writes nothing (the upsert is idempotent);
-* a micro-batch cut short leaves an uncommitted attempt that readers ignore;
-* readers always see one whole version, never a half-merged table.
+* a micro-batch cut short leaves bucket folders that no manifest names;
+* readers always see the buckets of one manifest, never a half-merged table.
+
+Folders that the last two manifests no longer name are removed if the same run
+wrote them.  A table keeps the number of buckets that it started with.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextcart.workspace import committed_attempt, write_attempt
 
+MANIFEST_SCHEMA = "bucket int, path string, buckets int"
+
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def _manifest_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/manifests/batch={batch_id}"
 
 
-def _version_ids(spark: SparkSession, root: str) -> list[int]:
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/manifests")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    ids = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (below batch ``before`` if given)."""
-    for batch_id in reversed(_version_ids(spark, root)):
+def latest_manifest(spark: SparkSession, root: str, before: int | None = None) -> tuple[dict[int, str], int | None]:
+    """Folder of every filled bucket and the number of buckets, as last committed (below batch ``before`` if given)."""
+    for batch_id in reversed(_batch_ids(spark, root)):
         if before is not None and batch_id >= before:
             continue
-        found = committed_attempt(spark, _version_path(root, batch_id))
+        found = committed_attempt(spark, _manifest_path(root, batch_id))
         if found is not None:
-            return found
-    return None
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
-    """Merge a micro-batch's rows into the keyed table at ``root`` as version ``batch_id``.
-
-    Rows of the batch replace rows with the same key; other rows are kept.
-    Meant to be called from ``foreachBatch``.
+            rows = spark.read.schema(MANIFEST_SCHEMA).parquet(found).collect()
+            return {r["bucket"]: r["path"] for r in rows}, rows[0]["buckets"] if rows else None
+    return {}, None
+
+
+def upsert_batch(
+    batch: DataFrame, batch_id: int, root: str, keys: list[str], written: set[str] | None = None, buckets: int | None = None
+) -> None:
+    """Merge a micro-batch's rows into the keyed table at ``root``.
+
+    Rows of the batch, one per key, replace rows with the same key; other
+    rows are kept.  Meant to be called from ``foreachBatch``.  ``written``
+    remembers the folders of this run from one batch to the next, so that
+    superseded ones can be removed; without it all are kept.  A new table gets
+    ``buckets`` buckets, by default as many as the session has shuffle
+    partitions.
     """
     spark = batch.sparkSession
-    if committed_attempt(spark, _version_path(root, batch_id)) is not None:
+    if committed_attempt(spark, _manifest_path(root, batch_id)) is not None:
         return
-    previous = latest_version(spark, root, before=batch_id)
-    if previous is None:
-        merged = batch
-    else:
-        base = spark.read.parquet(previous)
-        merged = base.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*base.columns))
-    write_attempt(merged, _version_path(root, batch_id))
+    current, started_with = latest_manifest(spark, root, before=batch_id)
+    buckets = started_with or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = [c for c in batch.columns if c not in keys]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    changes = batch.withColumn("_bucket", bucket).persist()  # evaluated once, for the buckets and for their rows
+    try:
+        changed = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
+        rows = changes.withColumn("_new", F.lit(1))
+        stale = [current[b] for b in changed if b in current]
+        if stale:
+            kept = spark.read.schema(batch.schema).parquet(*stale).withColumn("_bucket", bucket)
+            rows = rows.unionByName(kept.withColumn("_new", F.lit(0)))
+        # Grouping by bucket and key reuses the exchange by bucket.
+        merged = rows.repartition("_bucket").groupBy("_bucket", *keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        following = dict(current)
+        if changed:
+            path = write_attempt(merged.select("_bucket", *keys, "_row.*"), f"{root.rstrip('/')}/buckets", ["_bucket"])
+            following.update({b: f"{path}/_bucket={b}" for b in changed})
+    finally:
+        changes.unpersist()
+    manifest = spark.createDataFrame([(b, p, buckets) for b, p in sorted(following.items())], MANIFEST_SCHEMA)
+    write_attempt(manifest.coalesce(1), _manifest_path(root, batch_id))
+    if written is not None:
+        for path in written - set(current.values()) - set(following.values()):
+            _remove(spark, path)
+            written.discard(path)
+        written.update(following[b] for b in changed)
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest committed version at ``root``, or an empty table of ``schema``."""
-    found = latest_version(spark, root)
-    if found is None:
+    """The table at ``root`` as last committed, or an empty table of ``schema``."""
+    current, _ = latest_manifest(spark, root)
+    if not current:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(found)
+    return spark.read.schema(schema).parquet(*current.values())

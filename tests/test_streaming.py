@@ -16,7 +16,9 @@ from nextcart.operators import samples
 from nextcart.plans import ingesting, profiling
 from nextcart.sources.tables import read_table
 from nextcart.streaming import jobs as J
-from nextcart.streaming.tables import read_latest, upsert_batch
+from nextcart.streaming import tables
+from nextcart.streaming.tables import latest_manifest, read_latest, upsert_batch
+from nextcart.workspace import write_attempt
 from oracle import assert_same, duck
 
 
@@ -129,6 +131,46 @@ def test_upsert_batch_is_idempotent(spark, scratch):
     assert got == [(1, 5), (2, 9), (3, 1)]
 
 
+def test_upsert_rewrites_only_changed_buckets_and_removes_old_ones(spark, scratch):
+    root, schema, written = os.path.join(scratch, "bucket-table"), "product_id bigint, purchases bigint", set()
+    expected = {i: 0 for i in range(100)} | {None: 0}
+    upsert_batch(spark.createDataFrame(list(expected.items()), schema), 0, root, ["product_id"], written, buckets=16)
+    seen = [latest_manifest(spark, root)[0]]
+    assert len(seen[0]) == 16
+    for batch_id, key in enumerate([5, 5, None, 200, 5], start=1):
+        expected[key] = batch_id
+        upsert_batch(spark.createDataFrame([(key, batch_id)], schema), batch_id, root, ["product_id"], written)
+        seen.append(latest_manifest(spark, root)[0])
+        assert sum(seen[-1][b] != seen[-2][b] for b in range(16)) == 1
+        assert {r["product_id"]: r["purchases"] for r in read_latest(spark, root, schema).collect()} == expected
+    upsert_batch(spark.createDataFrame([], schema), 6, root, ["product_id"], written)
+    assert latest_manifest(spark, root)[0] == seen[-1]
+    named = {path for manifest in seen[-2:] for path in manifest.values()}
+    stored = {path for manifest in seen for path in manifest.values() if os.path.exists(path)}
+    assert set(seen[-1].values()) <= stored <= named
+
+
+def test_stream_stopped_in_mid_batch_ends_with_the_right_table(spark, scratch, data_root, monkeypatch):
+    """The second batch fails after its buckets are written and before they are committed."""
+    odd = os.path.join(data_root, "odd")
+    base = os.path.join(scratch, "stopped-stream")
+    feed, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    _arrive(_cut(os.path.join(odd, "order_lines_prior.parquet"), os.path.join(base, "cut"), 3), feed)
+
+    def failing(df, path, partition_by=None):
+        if path.endswith("manifests/batch=1"):
+            raise OSError("stopped")
+        return write_attempt(df, path, partition_by)
+
+    monkeypatch.setattr(tables, "write_attempt", failing)
+    with pytest.raises(Exception, match="stopped"):
+        J.product_frequency_job(spark, feed, out, max_files_per_trigger=1)
+    monkeypatch.undo()
+    assert len(os.listdir(os.path.join(out, "frequency", "buckets"))) == 2
+    final = J.product_frequency_job(spark, feed, out, max_files_per_trigger=1)
+    assert_same(final, duck(odd), profiling.PRODUCT_FREQUENCY_SQL)
+
+
 def test_state_store_is_disk_backed_unless_chosen(spark):
     from nextcart.streaming.jobs import ROCKSDB_PROVIDER, STATE_PROVIDER, prefer_disk_state
 
