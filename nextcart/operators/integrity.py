@@ -2,73 +2,52 @@
 
 Checks against other tables are done on pre-aggregated keys: distinct lines
 are first counted per ``order_id`` and per ``product_id`` (map-side partial
-counts), and only those per-key tables are joined to the orders and the
-catalogue, so hot products and large orders never skew a join.
+counts), and only those counts are joined to the ids of the orders and the
+catalogue, so hot products and large orders never skew a join.  Each table is
+read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcart.functions.columns import normalised_tag
 
 
-def combine_rows(parts: list[DataFrame]) -> DataFrame:
-    """Merge one-row frames with disjoint columns into one row.
-
-    Each frame is padded with NULL for the others' columns, the frames are
-    stacked, and ``max`` per column keeps the one non-NULL value.
-    """
-    columns = [c for p in parts for c in p.columns]
-    types = {f.name: f.dataType for p in parts for f in p.schema.fields}
-    padded = [
-        p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
-        for p in parts
-    ]
-    stacked = padded[0]
-    for p in padded[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
-
-
 def line_integrity(source: str, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row for a line file: raw and repeated rows, lines without product,
     lines of unknown orders, lines of uncatalogued products, and orders tagged
     ``source`` with no line in this file."""
-    raw = lines.agg(F.count("*").alias("raw_rows"))
-    rows = lines.distinct()
-    distinct = rows.agg(
-        F.count("*").alias("_distinct"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product_rows"),
-    )
-    order_ids = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    per_order = rows.groupBy("order_id").agg(F.count("*").alias("_n"))
-    orphans = per_order.join(order_ids, "order_id", "left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_order_rows")
+    rows = lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
+    ids = F.inline(
+        F.array(
+            F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id"), "_copies"),
+            F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("id"), "_copies"),
+        )
     )
-    per_product = rows.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("_n"))
-    catalogue = products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    unknown = per_product.join(catalogue, "product_id", "left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("unknown_product_rows")
+    counted = rows.select(ids).groupBy("kind", "id").agg(F.count("*").alias("_rows"), F.sum("_copies").alias("_copies"))
+    tagged = F.coalesce(normalised_tag("eval_set") == source, F.lit(False))
+    known = (
+        orders.select(F.lit("order").alias("kind"), F.col("order_id").alias("id"), tagged.alias("_tagged"))
+        .unionByName(products.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.lit(False).alias("_tagged")))
+        .where(F.col("id").isNotNull())
+        .groupBy("kind", "id")
+        .agg(F.max("_tagged").alias("_tagged"))
     )
-    tagged = (
-        orders.where(F.col("order_id").isNotNull() & (normalised_tag("eval_set") == source))
-        .select("order_id")
-        .distinct()
-    )
-    empty = tagged.join(lines.select("order_id").distinct(), "order_id", "left_anti").agg(
-        F.count("*").alias("empty_orders")
-    )
-    out = combine_rows([raw, distinct, orphans, unknown, empty])
-    return out.select(
+    order, product, unknown = F.col("kind") == "order", F.col("kind") == "product", F.col("_tagged").isNull()
+
+    def total(column: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("bigint")
+
+    return counted.join(known, ["kind", "id"], "full").agg(
         F.lit(source).alias("source"),
-        "raw_rows",
-        (F.col("raw_rows") - F.col("_distinct")).alias("repeated_rows"),
-        "null_product_rows",
-        "orphan_order_rows",
-        "unknown_product_rows",
-        "empty_orders",
+        total("_copies", order).alias("raw_rows"),
+        (total("_copies", order) - total("_rows", order)).alias("repeated_rows"),
+        total("_rows", product & F.col("id").isNull()).alias("null_product_rows"),
+        total("_rows", order & unknown).alias("orphan_order_rows"),
+        total("_rows", product & F.col("id").isNotNull() & unknown).alias("unknown_product_rows"),
+        F.count_if(order & F.col("_tagged") & F.col("_rows").isNull()).alias("empty_orders"),
     )
 
 

@@ -106,17 +106,19 @@ def summary(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.select(F.inline(F.array(*entries)))
 
 
-def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
+def equal_width_histogram(values: DataFrame, col: str, bins: int, observed: DataFrame | None = None) -> DataFrame:
     """``(bin, lo, hi, n)`` over ``bins`` equal-width bins spanning the observed range.
 
     The last bin is closed (the maximum lands in it), empty bins are kept, and
     a constant column is widened to ``[v - 0.5, v + 0.5]``.  No values give no
-    rows.  Only the minimum and maximum reach the driver.
+    rows.  Only the minimum and maximum reach the driver.  They are taken from
+    ``observed`` where given: the same values with repeats, if that is cheaper
+    to read.
     """
     spark = values.sparkSession
     x = nan_to_null(F.col(col).cast("double"))
     xs = values.select(x.alias("x")).where(F.col("x").isNotNull())
-    stats = xs.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    stats = (observed or values).select(x.alias("x")).agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     if stats is None or stats["lo"] is None:
         return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
     lo0, hi0 = float(stats["lo"]), float(stats["hi"])
@@ -162,6 +164,24 @@ def smallest_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
     return ranked.select("rank", *df.columns)
 
 
+def combine_rows(parts: list[DataFrame]) -> DataFrame:
+    """Merge one-row frames with disjoint columns into one row.
+
+    Each frame is padded with NULL for the others' columns, the frames are
+    stacked, and ``max`` per column keeps the one non-NULL value.
+    """
+    columns = [c for p in parts for c in p.columns]
+    types = {f.name: f.dataType for p in parts for f in p.schema.fields}
+    padded = [
+        p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
+        for p in parts
+    ]
+    stacked = padded[0]
+    for p in padded[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
 def entity_counts(orders: DataFrame, products: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """One row: distinct users and orders of the feed and catalogue products.
 
@@ -171,8 +191,6 @@ def entity_counts(orders: DataFrame, products: DataFrame, approximate: bool = Fa
     def distinct(c: str) -> Column:
         return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
 
-    from nextcart.operators.integrity import combine_rows
-
     a = orders.agg(distinct("user_id").cast("bigint").alias("users"), distinct("order_id").cast("bigint").alias("orders"))
     b = products.agg(distinct("product_id").cast("bigint").alias("products"))
     return combine_rows([a, b])

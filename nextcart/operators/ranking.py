@@ -156,6 +156,18 @@ def hits_at_k(preds: DataFrame, k: int = K, score: str = "score") -> DataFrame:
     )
 
 
+def metric_columns(k: int = K) -> list[Column]:
+    """The four metrics at ``k`` from ``_r`` relevant items, and the ``_hits``, ``_ap_sum`` and ``_dcg`` of the top ``k``."""
+    idcg = F.array(*[F.lit(v) for v in ideal_dcg_table(k)])
+    cut = F.least(F.col("_r"), F.lit(k)).cast("int")
+    return [
+        (F.col("_hits") / F.lit(float(k))).alias("precision_at_k"),
+        (F.col("_hits") / F.col("_r")).alias("recall_at_k"),
+        (F.col("_ap_sum") / cut).alias("map_at_k"),
+        F.coalesce(F.try_divide(F.col("_dcg"), F.element_at(idcg, cut)), F.lit(0.0)).alias("ndcg_at_k"),
+    ]
+
+
 def user_metrics(preds: DataFrame, k: int = K, score: str = "score") -> DataFrame:
     """Precision, recall, average precision and NDCG at ``k`` for users with R > 0.
 
@@ -173,15 +185,7 @@ def user_metrics(preds: DataFrame, k: int = K, score: str = "score") -> DataFram
     per_user = relevant.join(top, relevant["user_id"].eqNullSafe(top["user_id"])).select(
         relevant["user_id"], "_r", "_hits", "_ap_sum", "_dcg"
     )
-    idcg = F.array(*[F.lit(v) for v in ideal_dcg_table(k)])
-    cut = F.least(F.col("_r"), F.lit(k)).cast("int")
-    return per_user.select(
-        "user_id",
-        (F.col("_hits") / F.lit(float(k))).alias("precision_at_k"),
-        (F.col("_hits") / F.col("_r")).alias("recall_at_k"),
-        (F.col("_ap_sum") / cut).alias("map_at_k"),
-        F.coalesce(F.try_divide(F.col("_dcg"), F.element_at(idcg, cut)), F.lit(0.0)).alias("ndcg_at_k"),
-    )
+    return per_user.select("user_id", *metric_columns(k))
 
 
 def mean_metrics(per_user: DataFrame) -> DataFrame:

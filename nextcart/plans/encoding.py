@@ -140,13 +140,10 @@ def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled pair as a sparse one-hot vector: user block, then product block."""
-    samples = samples_frame(spark, data_dir)
-    uv = E.vocabulary(samples, "user_id")
-    pv = E.vocabulary(samples, "product_id")
-    n_users, n_products = uv.count(), pv.count()
-    encoded = E.encode(samples, uv, pv)
-    return E.one_hot_features(encoded, n_users, n_products).select(
-        "user_id", "product_id", "features_size", "features_indices", F.col("y").cast("float").alias("label")
+    ds = prepare_dataset(spark, data_dir)
+    n_users, n_products = (spark.read.parquet(p).count() for p in (ds.user_vocabulary, ds.product_vocabulary))
+    return E.one_hot_features(encoded_side(spark, ds), n_users, n_products).select(
+        "user_id", "product_id", "features_size", "features_indices", "label"
     )
 
 

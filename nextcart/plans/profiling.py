@@ -57,8 +57,8 @@ def order_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _histogram(spark: SparkSession, data_dir: str, col: str, bins: int) -> DataFrame:
-    orders = P.distinct_orders(_orders(spark, data_dir)).select("order_id", col)
-    return P.equal_width_histogram(orders, col, bins)
+    stored = _orders(spark, data_dir).select("order_id", col)
+    return P.equal_width_histogram(P.distinct_orders(stored), col, bins, stored.where("order_id is not null"))
 
 
 def order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
