@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from nextcart.llm.tables import read, stored
 
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 512  # at least, where there are enough pairs of blocks for all tasks
+MOST_QUERIES = 32768
 ESSENTIAL_SHARE = 0.5
 
 
@@ -107,13 +108,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     spark = vectors.sparkSession
     n_vectors, n_queries = vectors.count(), queries.count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = stored(_blocks(vectors, n_vectors, BLOCK_VECTORS, "block", "ids", "vectors"), "vector-blocks")
-    asked = _blocks(queries, n_queries, BLOCK_QUERIES, "_query_block", "query_ids", "queries")
     n_blocks = max(1, -(-n_vectors // BLOCK_VECTORS))
-    # Every query block visits every vector block; the small side is the one that is copied.
+    # A vector block is copied for every query block, so these are only as small as keeps all tasks busy.
+    per_block = min(max(BLOCK_QUERIES, n_queries * n_blocks // tasks), MOST_QUERIES)
+    asked = _blocks(queries, n_queries, per_block, "_query_block", "query_ids", "queries")
+    # Every query block visits every vector block.  Spark sizes the visits by the queries before they are
+    # copied and would broadcast them all through the driver; a merge join never does.
     visits = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    pairs = visits.join(shards, "block").select("ids", "vectors", "query_ids", "queries")
-    pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pairs = visits.hint("merge").join(shards, "block").select("ids", "vectors", "query_ids", "queries")
+    pairs = pairs.repartition(max(tasks, n_blocks * -(-n_queries // per_block)))
     found = pairs.mapInPandas(lambda frames: search_blocks(frames, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -142,6 +142,14 @@ def test_search_equals_all_inner_products(spark, monkeypatch):
     assert got == sorted(want)
 
 
+def test_search_sends_no_vectors_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_VECTORS", 10)
+    frame = spark.range(200).selectExpr("id", "array(id, id % 7) AS vector")
+    found = search.top_k(frame, frame.where("id % 20 = 0"), 5)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_with_few_or_unusable_vectors(spark):
     rows = [(0, [0.5, 0.1]), (1, None), (2, [0.1, float("nan")]), (3, [None, 0.1]), (4, [0.25, -0.1])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").where(search.usable(search.F.col("embedding")))
