@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcart.workspace import committed_attempt, write_attempt
+from nextcart.workspace import committed_attempt, remove_own, write_attempt
 
 MANIFEST_SCHEMA = "bucket int, path string, buckets int"
 
@@ -38,11 +38,6 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def latest_manifest(spark: SparkSession, root: str, before: int | None = None) -> tuple[dict[int, str], int | None]:
     """Folder of every filled bucket and the number of buckets, as last committed (below batch ``before`` if given)."""
     for batch_id in reversed(_batch_ids(spark, root)):
@@ -94,7 +89,7 @@ def upsert_batch(
     write_attempt(manifest.coalesce(1), _manifest_path(root, batch_id))
     if written is not None:
         for path in written - set(current.values()) - set(following.values()):
-            _remove(spark, path)
+            remove_own(spark, path)
             written.discard(path)
         written.update(following[b] for b in changed)
 

@@ -115,6 +115,17 @@ def test_trainer_resumes_after_stop(spark, scratch):
         assert lr_[t] == pytest.approx(lf[t], abs=1e-12)
 
 
+def test_fit_keeps_only_what_later_steps_need(spark, scratch):
+    rows = spark.createDataFrame([(u, p, (u + p) % 2) for u in range(6) for p in range(5)], "user_id bigint, product_id bigint, label int")
+    start = M.with_global(M.stand_in_parameters(rows, 42, 4, 0.1), 0.0)
+    folder = os.path.join(scratch, "lean-fit")
+    TR.fit_steps(rows, start, 4, 4, folder, TR.Adam(), (0.01,), keep=(2, 4))
+    kept = [(path, parts) for path, parts, _ in os.walk(os.path.join(folder, "passes")) if "attempt-" in os.path.basename(path)]
+    assert sorted(path.split("step=")[1][0] for path, _ in kept) == ["2", "4"]
+    assert all(parts == ["part=user"] for _, parts in kept)
+    assert TR.parameters_after(spark, folder, 2, 4).count() == 12
+
+
 def test_load_model_rejects_wrong_factor_length(spark, scratch):
     params = spark.createDataFrame(
         [("user", 1, 0.1, [0.1, 0.2]), ("product", 2, 0.2, [0.3]), ("global", 0, 0.0, [])],
