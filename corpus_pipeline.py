@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, data_dir)``
 with the documents that the step before kept, and returns those that it
-keeps, with the columns of ``documents``; the last returns where each piece of
-each document lies in the packed sequences.  Every step's result is written
+keeps, with the columns of ``documents``; the last returns the token ids of each
+piece of each document and their place in the packed sequences.  Every step's result is written
 and read again, so a lost executor never repeats earlier steps.
 """
 

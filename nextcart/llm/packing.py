@@ -193,15 +193,19 @@ def pack(pieces: DataFrame, order_by: list[str], capacity: int = CAPACITY) -> Da
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies among the packed sequences, with a checksum of its ids.
+    """Each piece of each document with its token ids, their checksum and its place among the packed sequences.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    The ``ids`` of a ``sequence_id``, joined by ascending ``offset``, are that
+    training sequence.  ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(stored(pieces, "token-pieces"), ["doc_id", "piece"])
+    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "token-pieces")
+    # Places are found without the ids, which move only once, to their place.
+    placed = pack(pieces.drop("ids"), ["doc_id", "piece"])
+    return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored documents packed into sequences of 1024 tokens."""
-    return packed_documents(read(spark, data_dir, "documents"))
+    """Where all stored documents lie in packed sequences of 1024 tokens."""
+    return packed_documents(read(spark, data_dir, "documents")).drop("ids")

@@ -242,6 +242,19 @@ def test_packed_pieces_rebuild_the_documents(spark):
     assert packing.packed_documents(docs.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    docs = spark.createDataFrame([(i, "some words " * (i * 90), "en") for i in range(12)] + [(3, None, "en")], DOCS)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    want = sorted(bytes(r["ids"]) for r in packing.token_pieces(docs, path).collect())
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted(bytes(p["ids"]) for p in packed) == want
+    sequences = {}
+    for p in sorted(packed, key=lambda p: (p["sequence_id"], p["offset"])):
+        assert len(sequences.setdefault(p["sequence_id"], bytearray())) == 4 * p["offset"]
+        sequences[p["sequence_id"]] += p["ids"]
+    assert max(map(len, sequences.values())) <= 4 * packing.CAPACITY
+
+
 @pytest.mark.parametrize("scale", [1, 400])
 def test_plan_uses_every_piece_and_few_sequences(scale):
     rng = np.random.default_rng(0)
