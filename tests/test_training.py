@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -18,6 +19,7 @@ import pytest
 from nextcart.operators import model as M
 from nextcart.operators import ranking as R
 from nextcart.operators import training as TR
+from nextcart.operators.blocks import add_by
 from nextcart.plans import training
 from nextcart.plans.labelling import samples_frame
 from nextcart.sources.model_store import load_model, save_model, saved_attempt
@@ -89,6 +91,16 @@ def test_full_batch_adam_matches_brute_force(spark, sf001):
         assert np.allclose(gf, factors, atol=1e-9)
 
 
+def test_gradients_are_added_without_a_copy_of_the_total():
+    total = np.ones((50_000, 33))
+    tracemalloc.start()
+    add_by(total, np.array([7, 3, 7]), np.full((3, 33), 2.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (total[7] == 5).all() and (total[3] == 3).all() and total.sum() == 33 * (50_000 + 6)
+    assert peak < total.nbytes / 10
+
+
 def test_trainer_resumes_after_stop(spark, scratch):
     rows = spark.createDataFrame(
         [(1, 10, 1), (1, 11, 0), (2, 10, 0), (2, 12, 1), (3, 11, 1), (3, 12, 0)], "user_id bigint, product_id bigint, label int"
