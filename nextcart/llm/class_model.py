@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm.tables import read, stored
-from nextcart.llm.text_arrays import Words, mix, slices, split_words
+from nextcart.llm.text_arrays import LEAN_SLICE_BYTES, Words, mix, slices, split_words
 
 SHARE = 1 << 16
 ENDINGS = 1 << 12
@@ -263,7 +263,7 @@ def score_documents(docs: DataFrame, model: ClassModel, text: str = "text", doc_
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, LEAN_SLICE_BYTES):
                 words = split_words(part.column(text), lower=True)
                 hashes, owner = words.hashes(), words.text_of
                 at, known = find_words(hashes, words_seen)

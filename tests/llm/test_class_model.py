@@ -120,6 +120,17 @@ def test_a_move_is_the_best_one():
         assert (matrix == matrix_of(classes)).all()
 
 
+def test_scoring_holds_a_megabyte_of_text_at_a_time(spark, monkeypatch):
+    steps, docs = [], spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    model = class_model.fit_class_model(docs)
+    plain = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, step, schema: steps.append(step) or plain(df, step, schema))
+    class_model.score_documents(docs, model)
+    texts = ["one three " * 25_000] * 12  # made up for this test: 3 MB
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": texts, "_row": list(range(12))})
+    assert [part["times"].to_pylist().count(0) for part in steps[0](iter([batch]))] == [4, 4, 4]
+
+
 def test_without_documents(spark):
     empty = spark.createDataFrame([], ROWS)
     model = class_model.fit_class_model(empty)
