@@ -86,11 +86,14 @@ def score_pairs(pairs: DataFrame, params: DataFrame, k: int, global_bias: Column
     """Add ``score`` to every ``(user_id, product_id)`` row of ``pairs``.
 
     Two left joins fetch each side's parameters; the score is one generated
-    column expression (the dot product is unrolled over ``k``).
+    column expression (the dot product is unrolled over ``k``).  The users
+    come last and are hashed, as they have one row per id: pairs are never
+    sorted with a vector attached, and the scored pairs lie by user, as
+    rankings and counts per user need them.
     """
     gb = global_bias if isinstance(global_bias, Column) else F.lit(float(global_bias))
-    joined = pairs.join(side_table(params, USER, "user_id"), "user_id", "left").join(
-        side_table(params, PRODUCT, "product_id"), "product_id", "left"
+    joined = pairs.join(side_table(params, PRODUCT, "product_id"), "product_id", "left").join(
+        side_table(params, USER, "user_id").hint("shuffle_hash"), "user_id", "left"
     )
     score = gb + F.coalesce(F.col("_bu"), F.lit(0.0)) + F.coalesce(F.col("_bp"), F.lit(0.0)) + dot("_vu", "_vp", k)
     return joined.withColumn("score", score).drop("_bu", "_bp", "_vu", "_vp")

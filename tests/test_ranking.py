@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from nextcart.operators import model as M
+
 
 def test_ranking_metrics_agree_with_mllib_ranking_evaluator(spark, sf001):
     """Per-user metrics against MLlib's independent RankingEvaluator.
@@ -34,3 +38,19 @@ def test_ranking_metrics_agree_with_mllib_ranking_evaluator(spark, sf001):
     ):
         theirs = RankingEvaluator(metricName=metric, k=R.K).evaluate(frame)
         assert abs(theirs - ours[column]) < 1e-9, metric
+
+
+def test_scoring_sorts_no_vectors_and_leaves_the_pairs_by_user(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        samples = spark.createDataFrame([(u, p, (u + p) % 2) for u in range(6) for p in range(5)], "user_id long, product_id long, y int")
+        scored = M.predictions(samples, M.stand_in_parameters(samples, k=4), 4)
+        counted = scored.groupBy("user_id").agg(F.sum("score"))
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [user_id" in plan
+        above_join = plan[: plan.index("ShuffledHashJoin [user_id")]
+        assert "Exchange" not in above_join and "Sort " not in above_join
+        assert counted.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
