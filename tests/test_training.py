@@ -15,7 +15,9 @@ import tracemalloc
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from nextcart.operators import blocks
 from nextcart.operators import model as M
 from nextcart.operators import ranking as R
 from nextcart.operators import training as TR
@@ -23,7 +25,7 @@ from nextcart.operators.blocks import add_by
 from nextcart.plans import training
 from nextcart.plans.labelling import samples_frame
 from nextcart.sources.model_store import load_model, save_model, saved_attempt
-from nextcart.workspace import input_fingerprint
+from nextcart.workspace import input_fingerprint, write_attempt
 
 
 def _hashed(side: str, ident: int, j: int) -> float:
@@ -138,6 +140,30 @@ def test_fit_keeps_only_what_later_steps_need(spark, scratch):
     assert TR.parameters_after(spark, folder, 2, 4).count() == 12
 
 
+def test_large_fits_are_shuffled_in_small_shares(spark, scratch, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 4)
+    rows = spark.createDataFrame([(u, p, (u + p) % 2) for u in range(16) for p in range(5)], "user_id bigint, product_id bigint, label int")
+    start = M.with_global(M.stand_in_parameters(rows, 42, 4, 0.1), 0.0)
+    before, during, one_pass = spark.conf.get("spark.sql.shuffle.partitions"), [], TR._pass
+    monkeypatch.setattr(TR, "_pass", lambda *given: during.append(spark.conf.get("spark.sql.shuffle.partitions")) or one_pass(*given))
+    TR.train(rows, start, 4, 1, os.path.join(scratch, "large-fit"), TR.Adam())
+    assert during == ["20", "20"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_large_rows_do_not_share_a_page(spark, scratch):
+    # A page is compressed in native memory as a whole.
+    rows = spark.range(0, 20, 1, 1).select(F.expr("repeat(char(65 + id), 2000000)").alias("state"))
+    folder = write_attempt(rows, os.path.join(scratch, "large-rows"))
+    file = next(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, file)), spark._jsc.hadoopConfiguration()
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark._jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(hadoop, conf))
+    groups = reader.getFooter().getBlocks()
+    pages = sum(reader.readOffsetIndex(group.getColumns()[0]).getPageCount() for group in groups)
+    reader.close()
+    assert pages >= 10
+
+
 def test_load_model_rejects_wrong_factor_length(spark, scratch):
     params = spark.createDataFrame(
         [("user", 1, 0.1, [0.1, 0.2]), ("product", 2, 0.2, [0.3]), ("global", 0, 0.0, [])],
