@@ -104,8 +104,14 @@ def labelled_samples(history: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def build_samples(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Labelled samples straight from the raw tables."""
-    return labelled_samples(history_pairs(orders, prior_lines, products), target_pairs(orders, train_lines))
+    """Labelled samples straight from the raw tables.
+
+    Users without a target order have no samples, so their histories are left
+    out before the lines are joined.
+    """
+    with_target = order_keys(orders).where(F.col("eval_set") == "train").select("user_id")
+    asked = orders.join(with_target, "user_id", "left_semi")
+    return labelled_samples(history_pairs(asked, prior_lines, products), target_pairs(orders, train_lines))
 
 
 def sorted_sets(pairs: DataFrame, name: str) -> DataFrame:

@@ -23,8 +23,8 @@ def _pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def samples_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled samples ``(user_id, product_id, y)`` computed lazily, not written."""
-    history, target = _pairs(spark, data_dir)
-    return S.labelled_samples(history, target)
+    t = read_tables(spark, data_dir, (ORDERS, PRIOR_LINES, TRAIN_LINES, PRODUCTS))
+    return S.build_samples(t[ORDERS], t[PRIOR_LINES], t[TRAIN_LINES], t[PRODUCTS])
 
 
 def build_labelled_samples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
